@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.calendar import legacy_year_month, month_start, utc_date, year_month
 from reelstats.operators.dedup import counted_votes
-from reelstats.operators.titles import current_title_lookup
+from reelstats.operators.titles import current_title_lookup, titles_as_of
 
 MONTHLY_COLUMNS = ["movie_id", "year_month", "title", "vote_count", "rating_sum", "unique_voter_count"]
 
@@ -126,3 +126,27 @@ def monthly_ratings_touched(votes: DataFrame, title_changes: DataFrame) -> DataF
         F.count("*").alias("unique_voter_count"),
     )
     return shape_monthly(title_totals(totals, title_changes))
+
+
+def monthly_ratings_titled_at_update(votes: DataFrame, title_changes: DataFrame) -> DataFrame:
+    """Monthly ratings titled by the catalogue as known at each key's last update.
+
+    A key's last update is its last counted vote in arrival order; its title is
+    the latest title change that arrived no later than that vote (a change and
+    a vote arriving at the same instant apply the change first).  Keys whose
+    votes all arrived before the movie's first title are left out: a title
+    arriving later replays nothing.
+    """
+    counted = counted_votes(votes, "ingest_ts", "vote_date", "movie_id", "user_id", "rating")
+    per_user = counted.groupBy("movie_id", month_start("vote_date").alias("month"), "user_id").agg(
+        F.count("*").alias("vote_count"), F.sum("rating").alias("rating_sum"), F.max("ingest_ts").alias("last_ts")
+    )
+    totals = per_user.groupBy("movie_id", "month").agg(
+        F.sum("vote_count").alias("vote_count"),
+        F.sum("rating_sum").cast("long").alias("rating_sum"),
+        F.count("*").alias("unique_voter_count"),
+        F.max("last_ts").alias("last_ts"),
+    )
+    keys = totals.select("movie_id", "month", "last_ts")
+    titled = titles_as_of(keys, title_changes, "last_ts")
+    return shape_monthly(totals.join(titled, ["movie_id", "month", "last_ts"]))

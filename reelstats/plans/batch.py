@@ -33,6 +33,11 @@ def monthly_ratings_legacy_label(spark: SparkSession, data_dir: str) -> DataFram
     return monthly.monthly_ratings(_votes(spark, data_dir), _titles(spark, data_dir), legacy_label=True)
 
 
+def monthly_ratings_titled_at_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ratings whose titles are those known when each key was last updated."""
+    return monthly.monthly_ratings_titled_at_update(_votes(spark, data_dir), _titles(spark, data_dir))
+
+
 def monthly_ratings_touched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily batch: full monthly rows of the movie-months touched on the latest arrival day."""
     return monthly.monthly_ratings_touched(_votes(spark, data_dir), _titles(spark, data_dir))
