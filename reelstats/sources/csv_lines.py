@@ -67,13 +67,17 @@ def vote_rejects(classified: DataFrame) -> DataFrame:
 
 
 def classify_title_lines(title_lines: DataFrame) -> DataFrame:
-    """One classified row per catalogue message, with typed columns and ``reject_reason``.
+    """One classified row per catalogue message (``seq``)."""
+    return classify_title_text(distinct_messages(title_lines.select("seq", "ingest_ts", "line")))
+
+
+def classify_title_text(messages: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add typed catalogue columns and ``reject_reason`` (null for a valid line).
 
     Reasons in order: 'empty', 'too_few_fields' (fewer than three fields),
     'bad_integer' (movie_id or release_year), 'empty_title'.
     """
-    messages = distinct_messages(title_lines.select("seq", "ingest_ts", "line"))
-    line = F.col("line")
+    line = F.col(line_col)
     parts = F.split(line, ",", 3)
     typed = messages.select(
         "*",
