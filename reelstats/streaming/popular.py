@@ -6,7 +6,10 @@ windows first, and the watermark is set on the window end with a delay of
 behind the newest vote: a window ``[s, s + D)`` closes once a vote dated
 ``s + D + 1`` or later has been read.  Lateness is therefore judged per
 window: a late vote still counts in each of its windows that is open, and is
-dropped only from the windows already closed.  Window state and the
+dropped only from the windows already closed.  As everywhere in Structured
+Streaming, a micro-batch judges lateness by the watermark reached at the end
+of the previous micro-batch, so the clock moves between micro-batches, not
+between records.  Window state and the
 de-duplication state of redelivered messages both expire when their window
 closes, so state is bounded by ``D + 1`` days of event time.  Every message,
 counted or not, moves the clock.
