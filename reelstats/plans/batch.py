@@ -76,6 +76,12 @@ def popular_movies_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular_movies(spark, data_dir, window_days=1, min_votes=3, min_average=4.0)
 
 
+def popular_movies_touched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily batch: popular 30-day windows among those touched by the latest arrival day."""
+    _keys, rows = windows.popular_movies_touched(_votes(spark, data_dir), _titles(spark, data_dir))
+    return rows
+
+
 def popular_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each movie stayed popular: runs of consecutive popular 30-day windows."""
     return windows.popular_spans(_votes(spark, data_dir), _titles(spark, data_dir))

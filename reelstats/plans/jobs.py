@@ -94,6 +94,16 @@ def touched_months_job(spark: SparkSession, data_dir: str, serving_root: str) ->
     return monthly_table(spark, serving_root).upsert(touched)
 
 
+def touched_popular_job(spark: SparkSession, data_dir: str, serving_root: str, window_days: int = 30,
+                        min_votes: int = 100, min_average: float = 4.0) -> int:
+    """Replace the popular rows of every window touched on the latest arrival day; other rows stay."""
+    votes, titles = read_table(spark, data_dir, VOTES), read_table(spark, data_dir, TITLE_CHANGES)
+    keys, rows = windows.popular_movies_touched(
+        votes, titles, window_days=window_days, min_votes=min_votes, min_average=min_average
+    )
+    return popular_table(spark, serving_root).upsert(rows, keys=keys)
+
+
 def lines_job(spark: SparkSession, data_dir: str, out_root: str, window_days: int = 30, min_votes: int = 100,
               min_average: float = 4.0) -> None:
     """Raw vote and catalogue lines to quarantines, the monthly and the popular serving tables."""

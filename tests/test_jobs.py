@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from reelstats.operators import windows
 from reelstats.plans import batch, feeds, jobs
 from reelstats.session import scratch_path
 from reelstats.sinks.tables import read_by_month
@@ -77,3 +78,20 @@ def test_lines_and_serving_jobs(spark):
     jobs.serving_merge_job(spark, d, mroot)
     merged = spark.read.parquet(f"{mroot}/monthly/v=000000000000")
     assert _same(merged, feeds.serving_merge_snapshot(spark, d))
+
+
+def test_touched_popular_job_replaces_touched_windows(spark):
+    d = sf_dir("sf0.01")
+    root = scratch_path(spark, "touched-popular")
+    table = jobs.popular_table(spark, root)
+    full = batch.popular_movies(spark, d)
+    keys, _rows = windows.popular_movies_touched(
+        spark.read.parquet(f"{d}/movie_votes.parquet"), spark.read.parquet(f"{d}/title_changes.parquet")
+    )
+    stale = keys.limit(5).join(full, ["movie_id", "window_start", "window_end"], "left_anti").select(
+        "movie_id", "window_start", "window_end", F.lit("gone").alias("title"), F.lit(1).cast("long").alias("vote_count"),
+        F.lit(1.0).alias("rating_average"),
+    )
+    table.publish(full.unionByName(stale))
+    jobs.touched_popular_job(spark, d, root)
+    assert _same(table.read(), full)
