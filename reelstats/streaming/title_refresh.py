@@ -40,6 +40,28 @@ EVENTS = T.StructType(
 )
 
 
+STORED = {
+    "titles": T.StructType(
+        [
+            T.StructField("movie_id", T.IntegerType()),
+            T.StructField("ingest_ts", T.TimestampType()),
+            T.StructField("seq", T.LongType()),
+            T.StructField("title", T.StringType()),
+        ]
+    ),
+    "votes": T.StructType(
+        [
+            T.StructField("movie_id", T.IntegerType()),
+            T.StructField("month", T.DateType()),
+            T.StructField("user_id", T.IntegerType()),
+            T.StructField("n", T.LongType()),
+            T.StructField("s", T.LongType()),
+            T.StructField("last_ts", T.TimestampType()),
+        ]
+    ),
+}
+
+
 def as_events(votes: DataFrame, title_changes: DataFrame) -> DataFrame:
     """Votes and title changes in one layout, for a combined feed."""
     v = votes.select(
@@ -63,7 +85,8 @@ def start_title_refresh(events: DataFrame, table: ServingTable, state: str, chec
     spark = events.sparkSession
 
     def stored(name: str, batch_id: int) -> DataFrame:
-        return spark.read.parquet(f"{state}/{name}").filter(F.col("batch") <= batch_id).drop("batch")
+        schema = T.StructType([*STORED[name].fields, T.StructField("batch", T.LongType())])
+        return spark.read.schema(schema).parquet(f"{state}/{name}").filter(F.col("batch") <= batch_id).drop("batch")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id in table.committed_versions():
@@ -82,7 +105,9 @@ def start_title_refresh(events: DataFrame, table: ServingTable, state: str, chec
                     F.max("ingest_ts").alias("last_ts"),
                 )
             )
-            increments.write.mode("overwrite").parquet(f"{state}/votes/batch={batch_id:012d}")
+            increments.select(*STORED["votes"].fieldNames()).write.mode("overwrite").partitionBy("month").parquet(
+                f"{state}/votes/batch={batch_id:012d}"
+            )
             touched = increments.select("movie_id", "month").distinct()
             per_user = (
                 stored("votes", batch_id)
