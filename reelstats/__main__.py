@@ -28,10 +28,10 @@ def _session(master: str | None) -> SparkSession:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reelstats")
     parser.add_argument("job", choices=[
-        "monthly", "popular", "touched", "dedup", "lines", "ingest", "export", "serving-upsert", "serving-merge",
-        "stream-feeds",
+        "monthly", "popular", "touched", "touched-popular", "dedup", "lines", "ingest", "export", "bulk-load",
+        "serving-upsert", "serving-merge", "rating-model", "stream-feeds",
     ])
-    parser.add_argument("--data", help="folder holding <table>.parquet files")
+    parser.add_argument("--data", help="folder holding <table>.parquet files (for bulk-load: the CSV folder)")
     parser.add_argument("--out", required=True)
     parser.add_argument("--master")
     parser.add_argument("--window-days", type=int, default=30)
@@ -49,6 +49,12 @@ def main(argv: list[str] | None = None) -> None:
         jobs.popular_movies_job(spark, d, out, args.window_days, args.min_votes, args.min_average)
     elif args.job == "touched":
         jobs.touched_months_job(spark, d, out)
+    elif args.job == "touched-popular":
+        jobs.touched_popular_job(spark, d, out, args.window_days, args.min_votes, args.min_average)
+    elif args.job == "bulk-load":
+        jobs.bulk_load_job(spark, d, out)
+    elif args.job == "rating-model":
+        jobs.rating_model_job(spark, d, out)
     elif args.job == "dedup":
         jobs.dedup_votes_job(spark, d, out)
     elif args.job == "lines":

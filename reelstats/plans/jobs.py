@@ -133,6 +133,31 @@ def ingest_job(spark: SparkSession, data_dir: str, out_root: str) -> None:
     write_quarantine(csv_lines.title_rejects(title_classes), f"{out_root}/quarantine/title_lines")
 
 
+def bulk_load_job(spark: SparkSession, folder: str, out_root: str):
+    """Load a folder of headed CSV vote files into a month-partitioned table; quarantine bad lines.
+
+    Returns the loaded table as written.
+    """
+    from reelstats.sinks.tables import read_by_month
+    from reelstats.sources.bulk_csv import load_vote_csv_folder
+
+    votes, rejects = load_vote_csv_folder(spark, folder)
+    write_by_month(votes, f"{out_root}/votes")
+    write_quarantine(rejects, f"{out_root}/quarantine")
+    return read_by_month(spark, f"{out_root}/votes")
+
+
+def rating_model_job(spark: SparkSession, data_dir: str, model_path: str):
+    """Train the rating predictor on all counted votes and save it for later scoring."""
+    from reelstats.operators.dedup import counted_votes
+    from reelstats.operators.models import RatingPredictor
+
+    votes = counted_votes(read_table(spark, data_dir, VOTES), "seq", "movie_id", "user_id", "rating")
+    model = RatingPredictor.fit(votes)
+    model.save(model_path)
+    return model
+
+
 def export_job(spark: SparkSession, data_dir: str, out_root: str) -> None:
     """Monthly ratings as CSV text files, and both result topics as envelope message folders."""
     write_text_lines(feeds.csv_export(spark, data_dir), f"{out_root}/monthly_csv")
