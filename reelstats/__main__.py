@@ -18,8 +18,12 @@ from reelstats import schemas
 from reelstats.plans import jobs
 
 
-def _session(master: str | None) -> SparkSession:
-    builder = SparkSession.builder.appName("reelstats").config("spark.sql.adaptive.enabled", "true")
+def _session(master: str | None, ui: bool) -> SparkSession:
+    builder = (
+        SparkSession.builder.appName("reelstats")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.ui.enabled", "true" if ui else "false")
+    )
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
@@ -34,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data", help="folder holding <table>.parquet files (for bulk-load: the CSV folder)")
     parser.add_argument("--out", required=True)
     parser.add_argument("--master")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     parser.add_argument("--window-days", type=int, default=30)
     parser.add_argument("--min-votes", type=int, default=100)
     parser.add_argument("--min-average", type=float, default=4.0)
@@ -41,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--titles", help="folder where raw catalogue-line files arrive (stream-feeds)")
     parser.add_argument("--every", help="processing-time trigger for stream-feeds; drains and stops when unset")
     args = parser.parse_args(argv)
-    spark = _session(args.master)
+    spark = _session(args.master, args.ui)
     d, out = args.data, args.out
     if args.job == "monthly":
         jobs.monthly_ratings_job(spark, d, out)
