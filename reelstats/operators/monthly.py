@@ -147,6 +147,4 @@ def monthly_ratings_titled_at_update(votes: DataFrame, title_changes: DataFrame)
         F.count("*").alias("unique_voter_count"),
         F.max("last_ts").alias("last_ts"),
     )
-    keys = totals.select("movie_id", "month", "last_ts")
-    titled = titles_as_of(keys, title_changes, "last_ts")
-    return shape_monthly(totals.join(titled, ["movie_id", "month", "last_ts"]))
+    return shape_monthly(titles_as_of(totals, title_changes, "last_ts"))

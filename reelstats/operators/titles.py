@@ -66,18 +66,17 @@ def shared_titles(title_changes: DataFrame) -> DataFrame:
     )
 
 
-def titles_as_of(keys: DataFrame, title_changes: DataFrame, at_col: str) -> DataFrame:
-    """Attach to each row of ``keys`` the title its movie had at instant ``at_col``.
+def titles_as_of(rows: DataFrame, title_changes: DataFrame, at_col: str) -> DataFrame:
+    """Add to each row the title its movie had at the instant in ``at_col``.
 
     The title is the latest change that arrived at or before the instant; rows
     whose movie had no title yet are dropped.  The join is on ``movie_id`` and
-    pairs a key only with its own movie's versions, which grow with renames.
+    pairs a row only with its own movie's versions, which grow with renames.
+    Copies of a title message are harmless (they tie on arrival and text), so
+    no de-duplication is needed.  ``rows`` must not repeat a row.
     """
-    versions = distinct_messages(title_changes).select(
+    versions = title_changes.select(
         "movie_id", F.col("ingest_ts").alias("t_ts"), F.col("seq").alias("t_seq"), F.col("title").alias("t_title")
     )
-    joined = keys.join(versions, "movie_id").filter(F.col("t_ts") <= F.col(at_col))
-    key_cols = [c for c in keys.columns]
-    return joined.groupBy(*key_cols).agg(
-        F.max_by("t_title", F.struct("t_ts", "t_seq")).alias("title")
-    )
+    joined = rows.join(versions, "movie_id").filter(F.col("t_ts") <= F.col(at_col))
+    return joined.groupBy(*rows.columns).agg(F.max_by("t_title", F.struct("t_ts", "t_seq")).alias("title"))

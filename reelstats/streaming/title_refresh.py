@@ -121,9 +121,7 @@ def start_title_refresh(events: DataFrame, table: ServingTable, state: str, chec
                 F.count("*").alias("unique_voter_count"),
                 F.max("last_ts").alias("last_ts"),
             )
-            titles = stored("titles", batch_id)
-            titled = titles_as_of(totals.select("movie_id", "month", "last_ts"), titles, "last_ts")
-            rows = shape_monthly(totals.join(titled, ["movie_id", "month", "last_ts"]))
+            rows = shape_monthly(titles_as_of(totals, stored("titles", batch_id), "last_ts"))
             table.upsert(rows, version=batch_id)
         finally:
             batch.unpersist()
