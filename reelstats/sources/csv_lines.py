@@ -66,19 +66,24 @@ def vote_rejects(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reject_reason").isNotNull()).select("seq", "ingest_ts", "line", "reject_reason")
 
 
-def classify_title_lines(title_lines: DataFrame) -> DataFrame:
+def classify_title_lines(title_lines: DataFrame, cut_title_at_comma: bool = False) -> DataFrame:
     """One classified row per catalogue message (``seq``)."""
-    return classify_title_text(distinct_messages(title_lines.select("seq", "ingest_ts", "line")))
+    return classify_title_text(
+        distinct_messages(title_lines.select("seq", "ingest_ts", "line")), cut_title_at_comma=cut_title_at_comma
+    )
 
 
-def classify_title_text(messages: DataFrame, line_col: str = "line") -> DataFrame:
+def classify_title_text(messages: DataFrame, line_col: str = "line", cut_title_at_comma: bool = False) -> DataFrame:
     """Add typed catalogue columns and ``reject_reason`` (null for a valid line).
 
     Reasons in order: 'empty', 'too_few_fields' (fewer than three fields),
-    'bad_integer' (movie_id or release_year), 'empty_title'.
+    'bad_integer' (movie_id or release_year), 'empty_title'.  By default the
+    title is everything after the second comma; ``cut_title_at_comma`` keeps
+    only the text up to the title's own first comma, as older catalogue
+    loaders did.
     """
     line = F.col(line_col)
-    parts = F.split(line, ",", 3)
+    parts = F.split(line, ",", 3) if not cut_title_at_comma else F.split(line, ",", 4)
     typed = messages.select(
         "*",
         strict_int32(F.get(parts, 0)).alias("movie_id"),

@@ -86,3 +86,9 @@ def test_json_payload_rules(spark):
     assert got[0] is None and got[1] is None
     assert [got[i] for i in range(2, 7)] == ["invalid_field"] * 5
     assert [got[i] for i in range(7, 11)] == ["malformed"] * 4
+
+
+def test_title_cut_at_first_comma_on_request(spark):
+    lines = ["7,2001,Red, Green", "8,2001,Blue"]
+    got = {r.seq: r.title for r in csv_lines.classify_title_text(_lines(spark, lines), cut_title_at_comma=True).collect()}
+    assert got == {0: "Red", 1: "Blue"}
