@@ -45,13 +45,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--votes", help="folder where raw vote-line files arrive (stream-feeds)")
     parser.add_argument("--titles", help="folder where raw catalogue-line files arrive (stream-feeds)")
     parser.add_argument("--every", help="processing-time trigger for stream-feeds; drains and stops when unset")
+    parser.add_argument("--landing", help="de-duplicated vote table written by the dedup job (monthly, popular)")
     args = parser.parse_args(argv)
     spark = _session(args.master, args.ui)
     d, out = args.data, args.out
     if args.job == "monthly":
-        jobs.monthly_ratings_job(spark, d, out)
+        jobs.monthly_ratings_job(spark, d, out, landing=args.landing)
     elif args.job == "popular":
-        jobs.popular_movies_job(spark, d, out, args.window_days, args.min_votes, args.min_average)
+        jobs.popular_movies_job(spark, d, out, args.window_days, args.min_votes, args.min_average, landing=args.landing)
     elif args.job == "touched":
         jobs.touched_months_job(spark, d, out)
     elif args.job == "touched-popular":

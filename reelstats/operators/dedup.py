@@ -17,15 +17,21 @@ def distinct_messages(df: DataFrame, key: str = "seq") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def counted_votes(votes: DataFrame, *columns: str) -> DataFrame:
+def counted_votes(votes: DataFrame, *columns: str, unique_messages: bool = False) -> DataFrame:
     """Votes that count: one per message, rating present (0 included).
 
     ``columns`` narrows the result (and the scan) to what the caller needs;
     ``seq`` is always read for de-duplication but not returned unless asked.
     Filtering the null ratings before de-duplication is equivalent, because
     copies are identical, and lets the filter reach the Parquet scan.
+
+    ``unique_messages=True`` declares that ``votes`` already holds one row per
+    message (a landing table written by the de-duplicating jobs) and skips the
+    de-duplication shuffle, the largest exchange of every vote job.
     """
     wanted = list(columns) if columns else list(votes.columns)
+    if unique_messages:
+        return votes.filter(F.col("rating").isNotNull()).select(*wanted)
     keep = wanted if "seq" in wanted else ["seq", *wanted]
     if "rating" not in keep:
         keep = [*keep, "rating"]

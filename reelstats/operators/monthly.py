@@ -20,13 +20,13 @@ from reelstats.operators.titles import current_title_lookup, titles_as_of
 MONTHLY_COLUMNS = ["movie_id", "year_month", "title", "vote_count", "rating_sum", "unique_voter_count"]
 
 
-def user_month_totals(votes: DataFrame) -> DataFrame:
+def user_month_totals(votes: DataFrame, unique_messages: bool = False) -> DataFrame:
     """Vote count and rating sum per movie, month and user (the voter state).
 
     Returns ``movie_id, month, user_id, vote_count, rating_sum`` where ``month``
     is the first day of the vote month; labels are applied by the callers.
     """
-    counted = counted_votes(votes, "vote_date", "movie_id", "user_id", "rating")
+    counted = counted_votes(votes, "vote_date", "movie_id", "user_id", "rating", unique_messages=unique_messages)
     return counted.groupBy(
         "movie_id", month_start("vote_date").alias("month"), "user_id"
     ).agg(F.count("*").alias("vote_count"), F.sum("rating").alias("rating_sum"))
@@ -43,9 +43,9 @@ def user_month_totals_labeled(votes: DataFrame) -> DataFrame:
     )
 
 
-def movie_month_totals(votes: DataFrame) -> DataFrame:
+def movie_month_totals(votes: DataFrame, unique_messages: bool = False) -> DataFrame:
     """``movie_id, month, vote_count, rating_sum, unique_voter_count`` for every movie."""
-    return user_month_totals(votes).groupBy("movie_id", "month").agg(
+    return user_month_totals(votes, unique_messages).groupBy("movie_id", "month").agg(
         F.sum("vote_count").alias("vote_count"),
         F.sum("rating_sum").cast("long").alias("rating_sum"),
         F.count("*").alias("unique_voter_count"),
@@ -69,9 +69,15 @@ def shape_monthly(df: DataFrame, legacy_label: bool = False) -> DataFrame:
     )
 
 
-def monthly_ratings(votes: DataFrame, title_changes: DataFrame, *, legacy_label: bool = False) -> DataFrame:
-    """Monthly ratings of titled movies; ``legacy_label`` writes October as 'YYYY-010'."""
-    return shape_monthly(title_totals(movie_month_totals(votes), title_changes), legacy_label)
+def monthly_ratings(
+    votes: DataFrame, title_changes: DataFrame, *, legacy_label: bool = False, unique_messages: bool = False
+) -> DataFrame:
+    """Monthly ratings of titled movies; ``legacy_label`` writes October as 'YYYY-010'.
+
+    ``unique_messages`` declares one row per message in ``votes`` (a landing table) and skips de-duplication.
+    """
+    totals = movie_month_totals(votes, unique_messages)
+    return shape_monthly(title_totals(totals, title_changes), legacy_label)
 
 
 def movie_totals(votes: DataFrame, title_changes: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ from reelstats.operators.titles import current_title_lookup
 POPULAR_COLUMNS = ["movie_id", "window_start", "window_end", "title", "vote_count", "rating_average"]
 
 
-def daily_totals(votes: DataFrame) -> DataFrame:
+def daily_totals(votes: DataFrame, unique_messages: bool = False) -> DataFrame:
     """``movie_id, day, vote_count, rating_sum`` per movie and vote day (epoch days)."""
-    counted = counted_votes(votes, "vote_date", "movie_id", "rating")
+    counted = counted_votes(votes, "vote_date", "movie_id", "rating", unique_messages=unique_messages)
     return counted.groupBy("movie_id", epoch_day("vote_date").alias("day")).agg(
         F.count("*").alias("vote_count"), F.sum("rating").cast("long").alias("rating_sum")
     )
@@ -95,9 +95,11 @@ def hopping_totals(votes: DataFrame, window_days: int = 30) -> DataFrame:
     return out.select("movie_id", "window_start", "window_end", "vote_count", "rating_sum", "rating_average")
 
 
-def popular_runs(votes: DataFrame, window_days: int, min_votes: int, min_average: float) -> DataFrame:
+def popular_runs(
+    votes: DataFrame, window_days: int, min_votes: int, min_average: float, unique_messages: bool = False
+) -> DataFrame:
     """Runs of windows with at least ``min_votes`` votes and a mean of at least ``min_average``."""
-    runs = window_runs(daily_totals(votes), window_days)
+    runs = window_runs(daily_totals(votes, unique_messages), window_days)
     return runs.filter(
         (F.col("vote_count") >= F.lit(min_votes))
         & ((F.col("rating_sum") / F.col("vote_count")) >= F.lit(float(min_average)))
@@ -111,12 +113,15 @@ def popular_movies(
     window_days: int = 30,
     min_votes: int = 100,
     min_average: float = 4.0,
+    unique_messages: bool = False,
 ) -> DataFrame:
     """Titled movies and windows with ``vote_count >= min_votes`` and mean ``>= min_average``.
 
-    Both bounds are inclusive and the mean is unrounded.
+    Both bounds are inclusive and the mean is unrounded.  ``unique_messages``
+    declares one row per message in ``votes`` and skips de-duplication.
     """
-    windows = expand_runs(popular_runs(votes, window_days, min_votes, min_average), window_days)
+    runs = popular_runs(votes, window_days, min_votes, min_average, unique_messages)
+    windows = expand_runs(runs, window_days)
     titled = windows.join(current_title_lookup(title_changes), "movie_id")
     return titled.select(*POPULAR_COLUMNS)
 

@@ -14,7 +14,7 @@ from reelstats.operators import monthly, serving, windows
 from reelstats.operators.dedup import distinct_messages
 from reelstats.plans import feeds
 from reelstats.sinks.serving import ServingTable
-from reelstats.sinks.tables import write_by_month, write_quarantine, write_text_lines
+from reelstats.sinks.tables import read_by_month, write_by_month, write_quarantine, write_text_lines
 from reelstats.sources import csv_lines, envelopes, json_votes
 from reelstats.sources.tables import (
     RATINGS_SNAPSHOT,
@@ -65,10 +65,22 @@ def dedup_votes_job(spark: SparkSession, data_dir: str, out_path: str) -> None:
     write_by_month(distinct_messages(read_table(spark, data_dir, VOTES)), out_path)
 
 
-def monthly_ratings_job(spark: SparkSession, data_dir: str, serving_root: str) -> int:
-    """Publish the monthly ratings as a new version of the monthly serving table."""
-    votes, titles = read_table(spark, data_dir, VOTES), read_table(spark, data_dir, TITLE_CHANGES)
-    return monthly_table(spark, serving_root).publish(monthly.monthly_ratings(votes, titles))
+def _votes_source(spark: SparkSession, data_dir: str, landing: str | None):
+    """The raw vote table, or a de-duplicated landing table (one row per message) when given."""
+    if landing:
+        return read_by_month(spark, landing), True
+    return read_table(spark, data_dir, VOTES), False
+
+
+def monthly_ratings_job(spark: SparkSession, data_dir: str, serving_root: str, landing: str | None = None) -> int:
+    """Publish the monthly ratings as a new version of the monthly serving table.
+
+    With ``landing`` (a table written by ``dedup_votes_job``) the votes are read
+    from it and the de-duplication shuffle is skipped.
+    """
+    votes, unique = _votes_source(spark, data_dir, landing)
+    titles = read_table(spark, data_dir, TITLE_CHANGES)
+    return monthly_table(spark, serving_root).publish(monthly.monthly_ratings(votes, titles, unique_messages=unique))
 
 
 def popular_movies_job(
@@ -78,11 +90,13 @@ def popular_movies_job(
     window_days: int = 30,
     min_votes: int = 100,
     min_average: float = 4.0,
+    landing: str | None = None,
 ) -> int:
     """Publish popular movies for ``D``, ``L`` and ``O`` to the popular serving table."""
-    votes, titles = read_table(spark, data_dir, VOTES), read_table(spark, data_dir, TITLE_CHANGES)
+    votes, unique = _votes_source(spark, data_dir, landing)
+    titles = read_table(spark, data_dir, TITLE_CHANGES)
     result = windows.popular_movies(
-        votes, titles, window_days=window_days, min_votes=min_votes, min_average=min_average
+        votes, titles, window_days=window_days, min_votes=min_votes, min_average=min_average, unique_messages=unique
     )
     return popular_table(spark, serving_root).publish(result)
 

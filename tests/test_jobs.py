@@ -95,3 +95,25 @@ def test_touched_popular_job_replaces_touched_windows(spark):
     table.publish(full.unionByName(stale))
     jobs.touched_popular_job(spark, d, root)
     assert _same(table.read(), full)
+
+
+def test_jobs_on_a_landing_table_skip_dedup_and_agree(spark, capsys):
+    d = sf_dir("odd")
+    landing = scratch_path(spark, "landing")
+    jobs.dedup_votes_job(spark, d, landing)
+    root = scratch_path(spark, "from-landing")
+    jobs.monthly_ratings_job(spark, d, f"{root}/monthly", landing=landing)
+    jobs.popular_movies_job(spark, d, f"{root}/popular", min_votes=3, landing=landing)
+    assert _same(jobs.monthly_table(spark, f"{root}/monthly").read(), batch.monthly_ratings(spark, d))
+    assert _same(jobs.popular_table(spark, f"{root}/popular").read(), batch.popular_movies(spark, d, min_votes=3))
+    from reelstats.operators.monthly import monthly_ratings
+    from reelstats.sinks.tables import read_by_month
+
+    df = monthly_ratings(read_by_month(spark, landing), spark.read.parquet(f"{d}/title_changes.parquet"),
+                         unique_messages=True)
+    df.collect()
+    capsys.readouterr()
+    df.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(seq" not in plan
+    assert "hashpartitioning(movie_id" in plan
