@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.calendar import legacy_year_month, month_start, utc_date, year_month
+from reelstats.functions.calendar import legacy_year_month, midnight_utc, month_start, utc_date, year_month
 from reelstats.operators.dedup import counted_votes
 from reelstats.operators.titles import current_title_lookup, titles_as_of
 
@@ -154,3 +154,22 @@ def monthly_ratings_titled_at_update(votes: DataFrame, title_changes: DataFrame)
         F.max("last_ts").alias("last_ts"),
     )
     return shape_monthly(titles_as_of(totals, title_changes, "last_ts"))
+
+
+def monthly_ratings_as_of(votes: DataFrame, title_changes: DataFrame, at: DataFrame) -> DataFrame:
+    """Monthly ratings as they stood at an instant: only votes and title changes that had arrived by then.
+
+    ``at`` is a one-row DataFrame with column ``at`` (a timestamp), so the
+    instant can itself be computed by Spark; it is joined, not collected.
+    A row of the result is exactly what the serving table held at that
+    instant once every earlier arrival had been applied.
+    """
+    point = F.broadcast(at.select(F.col("at").cast("timestamp").alias("_at")))
+    arrived_votes = votes.join(point, F.col("ingest_ts") <= F.col("_at")).drop("_at")
+    arrived_titles = title_changes.join(point, F.col("ingest_ts") <= F.col("_at")).drop("_at")
+    return monthly_ratings(arrived_votes, arrived_titles)
+
+
+def start_of_latest_arrival_day(votes: DataFrame) -> DataFrame:
+    """One row: UTC midnight that starts the newest arrival day of the feed, as column ``at``."""
+    return latest_arrival_day(votes).select(midnight_utc("arrival_day").alias("at"))

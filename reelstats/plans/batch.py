@@ -38,6 +38,12 @@ def monthly_ratings_titled_at_update(spark: SparkSession, data_dir: str) -> Data
     return monthly.monthly_ratings_titled_at_update(_votes(spark, data_dir), _titles(spark, data_dir))
 
 
+def monthly_ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ratings as they stood when the newest arrival day began (UTC midnight)."""
+    votes = _votes(spark, data_dir)
+    return monthly.monthly_ratings_as_of(votes, _titles(spark, data_dir), monthly.start_of_latest_arrival_day(votes))
+
+
 def monthly_ratings_touched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily batch: full monthly rows of the movie-months touched on the latest arrival day."""
     return monthly.monthly_ratings_touched(_votes(spark, data_dir), _titles(spark, data_dir))
