@@ -99,42 +99,52 @@ def hopping_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_vote_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote messages per UTC arrival day and lag in days behind the vote date."""
     return profiles.late_vote_profile(_votes(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted votes per movie and rating value."""
     return profiles.rating_distribution(_votes(spark, data_dir))
 
 
 def voter_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per voter and month: votes, distinct movies rated and rating sum."""
     return profiles.voter_monthly_activity(_votes(spark, data_dir))
 
 
 def repeat_voter_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie-months where a user voted twice or more: such users and the extra votes."""
     return profiles.repeat_voter_months(_votes(spark, data_dir))
 
 
 def untitled_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies with counted votes but no title change (the rows titled results leave out)."""
     return profiles.untitled_votes(_votes(spark, data_dir), _titles(spark, data_dir))
 
 
 def approx_unique_voters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct voters per movie and month."""
     return profiles.approx_unique_voters(_votes(spark, data_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each movie's ratings."""
     return profiles.approx_rating_quantiles(_votes(spark, data_dir))
 
 
 def titles_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current catalogue: latest title and release year per movie."""
     return titles.latest_titles(_titles(spark, data_dir))
 
 
 def title_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title history per movie with validity intervals."""
     return titles.title_versions(_titles(spark, data_dir))
 
 
 def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current titles carried by two or more movies."""
     return titles.shared_titles(_titles(spark, data_dir))
 
 
@@ -159,12 +169,15 @@ def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recency_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lane of every vote message: current (vote month at or after arrival month) or backfill."""
     return lanes.recency_lanes(_votes(spark, data_dir))
 
 
 def arrival_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial totals per lane, tumbling arrival window and user-month key."""
     return lanes.arrival_window_totals(_votes(spark, data_dir))
 
 
 def lane_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full outer join of the two lanes' windows on user-month key within ten seconds."""
     return lanes.lane_interval_join(lanes.arrival_window_totals(_votes(spark, data_dir)))
