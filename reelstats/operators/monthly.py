@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.calendar import legacy_year_month, midnight_utc, month_start, utc_date, year_month
 from reelstats.operators.dedup import counted_votes
+from reelstats.operators.scalars import scalar
 from reelstats.operators.titles import current_title_lookup, titles_as_of
 
 MONTHLY_COLUMNS = ["movie_id", "year_month", "title", "vote_count", "rating_sum", "unique_voter_count"]
@@ -160,13 +161,14 @@ def monthly_ratings_as_of(votes: DataFrame, title_changes: DataFrame, at: DataFr
     """Monthly ratings as they stood at an instant: only votes and title changes that had arrived by then.
 
     ``at`` is a one-row DataFrame with column ``at`` (a timestamp), so the
-    instant can itself be computed by Spark; it is joined, not collected.
+    instant can itself be computed by Spark; the instant then filters the
+    scans of both tables.
     A row of the result is exactly what the serving table held at that
     instant once every earlier arrival had been applied.
     """
-    point = F.broadcast(at.select(F.col("at").cast("timestamp").alias("_at")))
-    arrived_votes = votes.join(point, F.col("ingest_ts") <= F.col("_at")).drop("_at")
-    arrived_titles = title_changes.join(point, F.col("ingest_ts") <= F.col("_at")).drop("_at")
+    instant = scalar(at.select(F.col("at").cast("timestamp").alias("at")), "at")
+    arrived_votes = votes.filter(F.col("ingest_ts") <= instant)
+    arrived_titles = title_changes.filter(F.col("ingest_ts") <= instant)
     return monthly_ratings(arrived_votes, arrived_titles)
 
 

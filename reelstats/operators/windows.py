@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.calendar import day_label, epoch_day, utc_date
 from reelstats.operators.dedup import counted_votes
+from reelstats.operators.scalars import scalar
 from reelstats.operators.titles import current_title_lookup
 
 POPULAR_COLUMNS = ["movie_id", "window_start", "window_end", "title", "vote_count", "rating_average"]
@@ -207,3 +208,27 @@ def popular_movies_touched(
         day_label(F.col("start") + F.lit(window_days)).alias("window_end"),
     )
     return keys, popular
+
+
+def popular_movies_as_of(
+    votes: DataFrame,
+    title_changes: DataFrame,
+    at: DataFrame,
+    *,
+    window_days: int = 30,
+    min_votes: int = 100,
+    min_average: float = 4.0,
+) -> DataFrame:
+    """The popular serving table as it stood at an instant.
+
+    ``at`` is a one-row DataFrame with column ``at``.  Only votes and title
+    changes that had arrived by then count, and only windows that a stream
+    with one day of grace would have closed by then appear: those whose end
+    plus one day is at most the newest vote date among the arrived messages.
+    """
+    instant = scalar(at.select(F.col("at").cast("timestamp").alias("at")), "at")
+    arrived = votes.filter(F.col("ingest_ts") <= instant)
+    titles = title_changes.filter(F.col("ingest_ts") <= instant)
+    newest = scalar(arrived.agg(F.max("vote_date").alias("newest")), "newest")
+    rows = popular_movies(arrived, titles, window_days=window_days, min_votes=min_votes, min_average=min_average)
+    return rows.filter(F.date_add(F.to_date("window_end"), 1) <= newest)

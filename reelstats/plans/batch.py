@@ -88,6 +88,12 @@ def popular_movies_touched(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def popular_movies_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popular 30-day windows (100 votes, mean 4.0) as published when the newest arrival day began."""
+    votes = _votes(spark, data_dir)
+    return windows.popular_movies_as_of(votes, _titles(spark, data_dir), monthly.start_of_latest_arrival_day(votes))
+
+
 def popular_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each movie stayed popular: runs of consecutive popular 30-day windows."""
     return windows.popular_spans(_votes(spark, data_dir), _titles(spark, data_dir))

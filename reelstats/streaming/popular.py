@@ -115,13 +115,11 @@ def late_vote_report(all_votes: DataFrame, streamed: DataFrame, window_days: int
     ``streamed`` holds the window totals a stream emitted.  A window is closed
     when its end plus one day is at most the newest vote date of the feed.
     """
-    from reelstats.operators.dedup import distinct_messages
+    from reelstats.operators.scalars import scalar
     from reelstats.operators.windows import hopping_totals
 
-    newest = distinct_messages(all_votes.select("seq", "vote_date")).agg(F.max("vote_date").alias("newest"))
-    expected = hopping_totals(all_votes, window_days).join(F.broadcast(newest)).filter(
-        F.date_add(F.to_date("window_end"), 1) <= F.col("newest")
-    )
+    newest = scalar(all_votes.agg(F.max("vote_date").alias("newest")), "newest")
+    expected = hopping_totals(all_votes, window_days).filter(F.date_add(F.to_date("window_end"), 1) <= newest)
     got = streamed.select("movie_id", "window_start", F.col("vote_count").alias("counted_votes"))
     report = expected.join(got, ["movie_id", "window_start"], "left").select(
         "movie_id",

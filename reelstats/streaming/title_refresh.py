@@ -75,11 +75,6 @@ def as_events(votes: DataFrame, title_changes: DataFrame) -> DataFrame:
     return t.unionByName(v)
 
 
-def arrival_rank() -> list:
-    """Sort order of a combined feed: arrival instant, title changes first, then message id."""
-    return [F.col("ingest_ts"), F.when(F.col("kind") == TITLE, 0).otherwise(1), F.col("seq")]
-
-
 def start_title_refresh(events: DataFrame, table: ServingTable, state: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     spark = events.sparkSession
