@@ -200,13 +200,13 @@ def near_duplicate_groups(
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each near-duplicate group is kept.
 
-    The document with the smallest id stays (of repeated ids, the one with the smaller text
-    hash); all columns are kept as they are.
+    The document with the smallest id stays (of repeated ids, the one with the smaller text hash; one
+    without an id only if none has one); all columns are kept as they are.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     kept = (
         groups.groupBy("component_id")
-        .agg(F.min(F.struct(row_id().alias("row_id"), "text_hash")).alias("kept"))
-        .select("kept.*")
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), row_id().alias("row_id"), "text_hash")).alias("kept"))
+        .select("kept.row_id", "kept.text_hash")
     )
     return matching(docs, kept, "left_semi").dropDuplicates(["_row", "_text"]).drop("_row", "_text")
