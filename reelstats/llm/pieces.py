@@ -27,10 +27,11 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # no piece has a space after
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN, NONE = -1, -2
 #: Bounds of what a worker remembers: encoded words, and pairs of pieces (a table with one place per hash).
-WORDS_KEPT = 600_000
-PAIR_BITS = 21
+WORDS_KEPT = 1_000_000
+PAIR_BITS = 22
+SEEN_BITS = 20
 #: Characters of text whose new words are encoded together.
-BATCH_CHARS = 6_000_000
+BATCH_CHARS = 10_000_000
 
 
 def _hashes(codes: np.ndarray) -> np.ndarray:
@@ -80,6 +81,8 @@ class PieceModel:
         own = np.flatnonzero(self.size)
         self.order = own[np.argsort(self.hash[own])]
         self.sorted = self.hash[self.order]
+        self.seen = np.zeros(1 << SEEN_BITS, bool)  # leading bits of piece hashes, to skip most searches
+        self.seen[self.sorted >> np.uint64(64 - SEEN_BITS)] = True
         self.pair_key = np.full(1 << PAIR_BITS, -1, np.int64)
         self.pair_apart = np.zeros(1 << PAIR_BITS, bool)
         self.reachable = np.zeros(len(self.pieces), bool)
@@ -87,8 +90,12 @@ class PieceModel:
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """The piece of each hash, or ``NONE``."""
+        found = np.full(hashes.shape, NONE)
+        likely = self.seen[hashes >> np.uint64(64 - SEEN_BITS)]
+        hashes = hashes[likely]
         at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
-        return np.where(self.sorted[at] == hashes, self.order[at], NONE)
+        found[likely] = np.where(self.sorted[at] == hashes, self.order[at], NONE)
+        return found
 
     def _merged(self, left: np.ndarray, right: np.ndarray | None) -> np.ndarray:
         """Merge the characters of ``left`` (and ``right`` after it) by score, leftmost first among equals.
