@@ -23,6 +23,8 @@ def _session(master: str | None, ui: bool) -> SparkSession:
         SparkSession.builder.appName("reelstats")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "true" if ui else "false")
+        .config("spark.sql.streaming.stateStore.providerClass",  # stream state on disk, not in executor memory
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if master:
         builder = builder.master(master)

@@ -69,9 +69,3 @@ def month_start_millis(date_col) -> Column:
 def midnight_utc(date_col) -> Column:
     """UTC midnight of a date as a timestamp, usable as an event-time column."""
     return F.timestamp_seconds(F.unix_date(_col(date_col)).cast("long") * F.lit(86_400))
-
-
-def floor_instant(ts_col, size_micros: int) -> Column:
-    """Start of the epoch-aligned span of ``size_micros`` holding an instant."""
-    us = F.unix_micros(_col(ts_col))
-    return F.timestamp_micros(F.floor(us / F.lit(size_micros)).cast("long") * F.lit(size_micros))

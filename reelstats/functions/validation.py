@@ -25,3 +25,9 @@ def strict_int32(text: Column) -> Column:
 def strict_date(text: Column, pattern: str = VOTE_DATE_TEXT, fmt: str = "yyyy-M-d") -> Column:
     """Date of strictly formatted text that exists in the calendar, else null."""
     return F.when(text.rlike(pattern), F.try_to_date(text, fmt))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object: strict syntax, no name twice, and nothing after it."""
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & one & F.try_parse_json(text).isNotNull(), F.lit(False))

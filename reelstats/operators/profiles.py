@@ -90,16 +90,17 @@ def untitled_votes(votes: DataFrame, title_changes: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_voters(votes: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+def approx_unique_voters(votes: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct voters per movie and month.
 
     Copies of a message cannot change a distinct count, so this skips the
     de-duplication shuffle entirely; sketches merge map-side and the key set is
-    exact.  With ``relative_sd=0.02`` a 10% miss is a five-sigma event.
+    exact.  Small groups are counted nearly exactly, and with ``2**14`` buckets the
+    standard error of large ones is below 1%.
     """
     counted = votes.filter(F.col("rating").isNotNull()).select("vote_date", "movie_id", "user_id")
     agg = counted.groupBy("movie_id", month_start("vote_date").alias("month")).agg(
-        F.approx_count_distinct("user_id", relative_sd).alias("approx_unique_voters")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).alias("approx_unique_voters")
     )
     return agg.select(
         F.col("movie_id").cast("long").alias("movie_id"),

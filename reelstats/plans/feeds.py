@@ -115,9 +115,3 @@ def lines_to_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = csv_lines.valid_votes(csv_lines.classify_vote_lines(read_table(spark, data_dir, VOTE_LINES)))
     titles = csv_lines.valid_titles(csv_lines.classify_title_lines(read_table(spark, data_dir, TITLE_LINES)))
     return monthly.monthly_ratings(votes, titles)
-
-
-def catalogue_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalogue as the valid catalogue lines give it."""
-    titles = csv_lines.valid_titles(csv_lines.classify_title_lines(read_table(spark, data_dir, TITLE_LINES)))
-    return latest_titles(titles)

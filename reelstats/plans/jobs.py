@@ -26,6 +26,7 @@ from reelstats.sources.tables import (
     VOTES,
     read_table,
 )
+from reelstats.streaming.serving import merge_results, monthly_rows_table, popular_rows_table
 
 MONTHLY_SCHEMA = T.StructType(
     [
@@ -180,12 +181,14 @@ def export_job(spark: SparkSession, data_dir: str, out_root: str) -> None:
 
 
 def serving_upsert_job(spark: SparkSession, data_dir: str, out_root: str) -> None:
-    """Apply the result topics to both serving tables; quarantine unusable messages."""
+    """Apply the result topics to both serving tables; quarantine unusable messages.
+
+    Rows keep their message's ``ingest_ts`` and ``seq``, so a later run with older messages changes nothing.
+    """
     classified = envelopes.classify_envelopes(read_table(spark, data_dir, RESULT_CHANGELOG))
     write_quarantine(envelopes.envelope_failures(classified), f"{out_root}/quarantine/results")
-    rows = envelopes.envelope_rows(classified)
-    monthly_table(spark, f"{out_root}/monthly").upsert(serving.upsert_monthly(rows))
-    popular_table(spark, f"{out_root}/popular").upsert(serving.upsert_popular(rows))
+    merge_results(envelopes.envelope_rows(classified), monthly_rows_table(spark, f"{out_root}/monthly"),
+                  popular_rows_table(spark, f"{out_root}/popular"))
 
 
 def serving_merge_job(spark: SparkSession, data_dir: str, out_root: str) -> int:

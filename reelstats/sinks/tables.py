@@ -16,10 +16,13 @@ MONTH_PARTITION = "vote_month"
 
 
 def write_by_month(df: DataFrame, path: str, date_col: str = "vote_date") -> None:
-    """Write ``df`` partitioned by 'YYYY-MM' of ``date_col``, replacing only those months."""
+    """Write ``df`` partitioned by 'YYYY-MM' of ``date_col``, replacing only those months.
+
+    Small months share a task, and a large one is split over several by its measured size.
+    """
     (
         df.withColumn(MONTH_PARTITION, year_month(date_col))
-        .repartition(MONTH_PARTITION)
+        .hint("rebalance", MONTH_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_PARTITION)
@@ -27,13 +30,6 @@ def write_by_month(df: DataFrame, path: str, date_col: str = "vote_date") -> Non
     )
 
 
-def append_by_month(df: DataFrame, path: str, date_col: str = "vote_date") -> None:
-    """Append ``df`` to a month-partitioned table."""
-    df.withColumn(MONTH_PARTITION, year_month(date_col)).write.mode("append").partitionBy(MONTH_PARTITION).parquet(
-        path
-    )
-
-
 def read_by_month(spark, path: str) -> DataFrame:
     """Read a month-partitioned table back, without the partition column."""
     return spark.read.parquet(path).drop(MONTH_PARTITION)

@@ -1,9 +1,7 @@
 """Bulk load of folders of headed CSV files: votes, and catalogue files in a legacy encoding.
 
-Each file starts with a header line that is skipped; the remaining lines follow
-the vote-line rules (strict dates and integers, fields after the fourth
-ignored).  The schema is declared and quoting is off, so a field is exactly
-the text between commas.  File order and file count do not matter.
+Header lines are known by their text and skipped; all other lines, blank ones
+too, follow the rules of vote lines.  File order and file count do not matter.
 """
 
 from __future__ import annotations
@@ -12,54 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.functions.validation import strict_date, strict_int32
+from reelstats.sources.csv_lines import VOTE_HEADER, classify_title_text, classify_vote_text
 
-RAW_FIELDS = T.StructType([T.StructField(n, T.StringType()) for n in ["date", "film_id", "user_id", "rate"]])
-
-
-def read_vote_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text fields of every data line (headers skipped), one row per line."""
-    return (
-        spark.read.schema(RAW_FIELDS)
-        .option("header", True)
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .csv(path)
-    )
-
-
-def classify_vote_fields(raw: DataFrame) -> DataFrame:
-    """Typed columns and ``reject_reason``: 'too_few_fields', 'bad_date' or 'bad_integer'."""
-    typed = raw.select(
-        "*",
-        strict_date(F.col("date")).alias("vote_date"),
-        strict_int32(F.col("film_id")).alias("movie_id"),
-        strict_int32(F.col("user_id")).alias("user_id_typed"),
-        strict_int32(F.col("rate")).alias("rating"),
-    )
-    reason = (
-        F.when(F.col("rate").isNull(), F.lit("too_few_fields"))
-        .when(F.col("vote_date").isNull(), F.lit("bad_date"))
-        .when(
-            F.col("movie_id").isNull() | F.col("user_id_typed").isNull() | F.col("rating").isNull(),
-            F.lit("bad_integer"),
-        )
-    )
-    return typed.withColumn("reject_reason", reason)
-
-
-def load_vote_csv_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """``(votes, rejects)`` of a headed CSV folder; every data line lands in exactly one."""
-    classified = classify_vote_fields(read_vote_csv_folder(spark, path))
-    votes = classified.filter(F.col("reject_reason").isNull()).select(
-        "vote_date", "movie_id", F.col("user_id_typed").alias("user_id"), "rating"
-    )
-    rejects = classified.filter(F.col("reject_reason").isNotNull()).select(
-        F.concat_ws(",", "date", "film_id", "user_id", "rate").alias("line"), "reject_reason"
-    )
-    return votes, rejects
+def load_vote_csv_folder(spark: SparkSession, path: str, header: str = VOTE_HEADER) -> tuple[DataFrame, DataFrame]:
+    """``(votes, rejects)`` of a headed CSV folder; every line but the headers lands in exactly one, rejects unchanged."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line")).filter(F.col("line") != header)
+    classified = classify_vote_text(lines)
+    votes = classified.filter(F.col("reject_reason").isNull()).select("vote_date", "movie_id", "user_id", "rating")
+    return votes, classified.filter(F.col("reject_reason").isNotNull()).select("line", "reject_reason")
 
 
 LATIN_1 = "ISO-8859-1"
@@ -115,8 +73,6 @@ def load_title_csv_folder(spark: SparkSession, path: str, encoding: str = "windo
 
     Titles keep their commas; the rules are those of catalogue lines.
     """
-    from reelstats.sources.csv_lines import classify_title_text
-
     classified = classify_title_text(read_line_folder(spark, path, encoding))
     titles = classified.filter(F.col("reject_reason").isNull()).select("movie_id", "release_year", "title")
     rejects = classified.filter(F.col("reject_reason").isNotNull()).select("line", "reject_reason")

@@ -19,7 +19,6 @@ from reelstats.functions.validation import strict_date, strict_int32
 from reelstats.operators.dedup import distinct_messages
 
 VOTE_HEADER = "date,film_id,user_id,rate"
-TITLE_HEADER = "ID,Year,Title"
 
 
 def classify_vote_text(df: DataFrame, line_col: str = "line") -> DataFrame:

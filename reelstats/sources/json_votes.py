@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.functions.validation import ISO_DATE_TEXT, strict_date
+from reelstats.functions.validation import ISO_DATE_TEXT, is_json_object, strict_date
 from reelstats.operators.dedup import distinct_messages
 
 VOTE_JSON_SCHEMA = T.StructType(
@@ -32,24 +32,24 @@ def classify_vote_payloads(df: DataFrame, payload_col: str = "payload") -> DataF
     parsed = F.from_json(payload, VOTE_JSON_SCHEMA)
     typed = df.select(
         "*",
-        F.json_object_keys(payload).alias("_keys"),
+        is_json_object(payload).alias("_object"),
         parsed.alias("_v"),
     ).select(
         *df.columns,
-        "_keys",
+        "_object",
         strict_date(F.col("_v.date"), ISO_DATE_TEXT, "yyyy-MM-dd").alias("vote_date"),
         F.col("_v.movieId").alias("movie_id"),
         F.col("_v.userId").alias("user_id"),
         F.col("_v.rating").alias("rating"),
     )
-    reason = F.when(F.col("_keys").isNull(), F.lit("malformed")).when(
+    reason = F.when(~F.col("_object"), F.lit("malformed")).when(
         F.col("vote_date").isNull()
         | F.col("movie_id").isNull()
         | F.col("user_id").isNull()
         | F.col("rating").isNull(),
         F.lit("invalid_field"),
     )
-    return typed.withColumn("reject_reason", reason).drop("_keys")
+    return typed.withColumn("reject_reason", reason).drop("_object")
 
 
 def classify_vote_json(vote_json: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.schemas import CATALOGUE
 from reelstats.sinks.serving import ServingTable
-from reelstats.streaming.common import trigger_options
+from reelstats.streaming.common import consume, trigger_options
 
 
 def catalogue_table(spark: SparkSession, root: str) -> ServingTable:
@@ -38,9 +38,9 @@ def start_catalogue(
     table = catalogue_table(spark, root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_versions():
-            return
-        table.publish(merge_changes(table.read(), batch), version=batch_id)
+        if table.applied((checkpoint, batch_id)):
+            return consume(batch)
+        table.publish(merge_changes(table.read(), batch), (checkpoint, batch_id))
 
     return (
         changes.writeStream.foreachBatch(publish)

@@ -18,13 +18,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats import schemas
 from reelstats.plans.jobs import monthly_table, popular_table
+from reelstats.sinks.tables import MONTH_PARTITION
 from reelstats.sources import csv_lines
 from reelstats.streaming.catalogue import catalogue_table, current_titles, merge_changes
-from reelstats.streaming.common import await_all, file_stream, trigger_options
+from reelstats.streaming.common import await_all, consume, file_stream, trigger_options
 from reelstats.streaming.ingest import classified_title_lines, start_vote_line_ingest
 from reelstats.streaming.monthly import start_monthly_serving
 from reelstats.streaming.popular import start_popular_serving
@@ -62,23 +64,24 @@ class FeedLayout:
 def start_catalogue_from_lines(lines: DataFrame, layout: FeedLayout, trigger: dict | None = None) -> StreamingQuery:
     spark = lines.sparkSession
     table = catalogue_table(spark, layout.catalogue)
+    checkpoint = layout.checkpoint("catalogue")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_versions():
-            return
+        if table.applied((checkpoint, batch_id)):
+            return consume(batch)
         batch = batch.persist()
         try:
             csv_lines.title_rejects(batch).write.mode("overwrite").parquet(
                 f"{layout.quarantine('title_lines')}/batch={batch_id:012d}"
             )
-            table.publish(merge_changes(table.read(), csv_lines.valid_titles(batch)), version=batch_id)
+            table.publish(merge_changes(table.read(), csv_lines.valid_titles(batch)), (checkpoint, batch_id))
         finally:
             batch.unpersist()
 
     return (
         classified_title_lines(lines)
         .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", layout.checkpoint("catalogue"))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()
     )
@@ -86,17 +89,19 @@ def start_catalogue_from_lines(lines: DataFrame, layout: FeedLayout, trigger: di
 
 def _stage_three(spark: SparkSession, layout: FeedLayout, window_days: int, min_votes: int, min_average: float,
                  trigger: dict | None) -> list[StreamingQuery]:
-    landed = file_stream(spark, layout.landing, schemas.VOTES)
+    by_month = T.StructType([*schemas.VOTES.fields, T.StructField(MONTH_PARTITION, T.StringType())])
+    landed = file_stream(spark, layout.landing, by_month).drop(MONTH_PARTITION)
 
     def catalogue():
         return current_titles(spark, layout.catalogue)
 
     return [
         start_monthly_serving(landed, catalogue, monthly_table(spark, layout.monthly), layout.checkpoint("monthly"),
-                              trigger=trigger),
+                              unique_messages=True, trigger=trigger),
         start_popular_serving(
             landed, catalogue, popular_table(spark, layout.popular), layout.checkpoint("popular"),
-            window_days=window_days, min_votes=min_votes, min_average=min_average, trigger=trigger,
+            window_days=window_days, min_votes=min_votes, min_average=min_average, unique_messages=True,
+            trigger=trigger,
         ),
     ]
 
@@ -114,8 +119,12 @@ def run_once(vote_lines: DataFrame, title_lines: DataFrame, layout: FeedLayout,
 
 def start(vote_lines: DataFrame, title_lines: DataFrame, layout: FeedLayout, *, trigger: dict,
           window_days: int = 30, min_votes: int = 100, min_average: float = 4.0) -> list[StreamingQuery]:
-    """Run all stages continuously with the given trigger (e.g. ``{'processingTime': '10 seconds'}``)."""
+    """Run all stages continuously with the given trigger (e.g. ``{'processingTime': '10 seconds'}``).
+
+    The catalogue messages that are there already are applied first, so that no vote is read before them.
+    """
     spark = vote_lines.sparkSession
+    await_all([start_catalogue_from_lines(title_lines, layout)])
     queries = [start_catalogue_from_lines(title_lines, layout, trigger)]
     queries += start_vote_line_ingest(
         vote_lines, layout.landing, layout.quarantine("vote_lines"), layout.checkpoint("ingest"), trigger

@@ -10,7 +10,7 @@ per movie and month in update mode:
 The second branch keeps one small state row per voter, movie and month and
 never expires it: votes of any age count and totals never close.  Each
 micro-batch upserts its changed keys, titled by the current catalogue, into
-the monthly serving table under the batch id, so a replayed batch is a no-op.
+the monthly serving table, which knows the batches it holds, so a replayed one is a no-op.
 """
 
 from __future__ import annotations
@@ -25,12 +25,15 @@ from reelstats.functions.calendar import month_start
 from reelstats.operators.export import monthly_envelopes
 from reelstats.operators.monthly import shape_monthly
 from reelstats.sinks.serving import ServingTable
-from reelstats.streaming.common import once_per_message, trigger_options
+from reelstats.streaming.common import consume, once_per_message, trigger_options
 
 
-def monthly_totals_stream(votes: DataFrame) -> DataFrame:
-    """Running ``movie_id, month, vote_count, rating_sum, unique_voter_count`` (update mode)."""
-    counted = once_per_message(votes).filter(F.col("rating").isNotNull())
+def monthly_totals_stream(votes: DataFrame, unique_messages: bool = False) -> DataFrame:
+    """Running ``movie_id, month, vote_count, rating_sum, unique_voter_count`` (update mode).
+
+    ``unique_messages`` declares that ``votes`` holds no redelivered copies (a landing table), which saves their state.
+    """
+    counted = (votes if unique_messages else once_per_message(votes)).filter(F.col("rating").isNotNull())
     per_vote = counted.select(
         "movie_id",
         month_start("vote_date").alias("month"),
@@ -84,6 +87,7 @@ def start_monthly_serving(
     *,
     changelog: str | None = None,
     legacy_label: bool = False,
+    unique_messages: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Upsert each micro-batch's changed monthly rows into ``table``.
@@ -93,19 +97,19 @@ def start_monthly_serving(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_versions():
-            return
+        if table.applied((checkpoint, batch_id)):
+            return consume(batch)
         titled = batch.join(catalogue().select("movie_id", "title"), "movie_id")
         rows = shape_monthly(titled, legacy_label).persist()
         try:
             if changelog:
                 write_changelog(rows, changelog, batch_id)
-            table.upsert(rows, version=batch_id)
+            table.upsert(rows, (checkpoint, batch_id))
         finally:
             rows.unpersist()
 
     return (
-        monthly_totals_stream(votes)
+        monthly_totals_stream(votes, unique_messages)
         .writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)

@@ -25,13 +25,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.functions.calendar import day_label
 from reelstats.sinks.serving import ServingTable
-from reelstats.streaming.common import trigger_options
+from reelstats.streaming.common import consume, trigger_options
 
 SECONDS_PER_DAY = 86_400
 
 
-def window_totals_stream(votes: DataFrame, window_days: int) -> DataFrame:
-    """Closed-window totals ``movie_id, window_start, window_end, vote_count, rating_sum`` (append mode)."""
+def window_totals_stream(votes: DataFrame, window_days: int, unique_messages: bool = False) -> DataFrame:
+    """Closed-window totals ``movie_id, window_start, window_end, vote_count, rating_sum`` (append mode).
+
+    ``unique_messages`` declares that ``votes`` holds no redelivered copies (a landing table).  The
+    windows of a vote are then summed before the shuffle instead of each going through it.
+    """
     day = F.unix_date("vote_date")
     assigned = votes.select(
         "seq",
@@ -42,7 +46,9 @@ def window_totals_stream(votes: DataFrame, window_days: int) -> DataFrame:
     ends = assigned.withColumn(
         "window_end_ts", F.timestamp_seconds((F.col("start_day") + F.lit(window_days)).cast("long") * SECONDS_PER_DAY)
     )
-    clocked = ends.withWatermark("window_end_ts", f"{window_days + 1} days").dropDuplicates(["seq", "window_end_ts"])
+    clocked = ends.withWatermark("window_end_ts", f"{window_days + 1} days")
+    if not unique_messages:
+        clocked = clocked.dropDuplicates(["seq", "window_end_ts"])
     counted = clocked.filter(F.col("rating").isNotNull())
     totals = counted.groupBy("movie_id", "window_end_ts").agg(
         F.count("*").alias("vote_count"), F.sum("rating").cast("long").alias("rating_sum")
@@ -75,17 +81,22 @@ def start_popular_serving(
     window_days: int = 30,
     min_votes: int = 100,
     min_average: float = 4.0,
+    unique_messages: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append the popular rows of every window as it closes to ``table``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_versions():
-            return
-        table.upsert(popular_rows(batch, catalogue(), min_votes, min_average), version=batch_id)
+        if table.applied((checkpoint, batch_id)):
+            return consume(batch)
+        rows = popular_rows(batch, catalogue(), min_votes, min_average).persist()
+        try:
+            table.upsert(rows, (checkpoint, batch_id))
+        finally:
+            rows.unpersist()
 
     return (
-        window_totals_stream(votes, window_days)
+        window_totals_stream(votes, window_days, unique_messages)
         .writeStream.outputMode("append")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators import serving
-from reelstats.sinks.serving import ServingTable, merge_latest
+from reelstats.sinks.serving import ServingTable, Source, merge_latest
 from reelstats.sources import envelopes
 from reelstats.streaming.common import once_per_message, trigger_options
 
@@ -53,6 +53,15 @@ def popular_rows_table(spark: SparkSession, root: str) -> ServingTable:
     return ServingTable(spark, root, serving.POPULAR_KEY_COLUMNS, POPULAR_ROWS)
 
 
+def merge_results(rows: DataFrame, monthly: ServingTable, popular: ServingTable, source: Source | None = None) -> None:
+    """Merge usable messages into both tables; per key the latest one wins over the stored row, too."""
+    order = [f.name for f in ORDER]
+    m_rows = rows.filter(F.col("topic") == envelopes.MONTHLY_TOPIC)
+    p_rows = rows.filter(F.col("topic") == envelopes.POPULAR_TOPIC).withColumn("rating_average", F.round("rating_average", 2))
+    for table, new in ((monthly, m_rows), (popular, p_rows)):
+        table.publish(merge_latest(table.read(), new.select(*table.schema.fieldNames()), table.key_columns, order), source)
+
+
 def start_result_sink(
     changelog: DataFrame,
     monthly_root: str,
@@ -71,22 +80,7 @@ def start_result_sink(
             envelopes.envelope_failures(classified).write.mode("overwrite").parquet(
                 f"{quarantine}/batch={batch_id:012d}"
             )
-            rows = envelopes.envelope_rows(classified)
-            m_rows = rows.filter(F.col("topic") == envelopes.MONTHLY_TOPIC).select(*MONTHLY_ROWS.fieldNames())
-            p_rows = rows.filter(F.col("topic") == envelopes.POPULAR_TOPIC).select(
-                *[c for c in POPULAR_ROWS.fieldNames() if c != "rating_average"],
-                F.round("rating_average", 2).alias("rating_average"),
-            )
-            order = ["ingest_ts", "seq"]
-            if batch_id not in monthly.committed_versions():
-                monthly.publish(
-                    merge_latest(monthly.read(), m_rows, serving.MONTHLY_KEY_COLUMNS, order), version=batch_id
-                )
-            if batch_id not in popular.committed_versions():
-                popular.publish(
-                    merge_latest(popular.read(), p_rows.select(*POPULAR_ROWS.fieldNames()), serving.POPULAR_KEY_COLUMNS, order),
-                    version=batch_id,
-                )
+            merge_results(envelopes.envelope_rows(classified), monthly, popular, (checkpoint, batch_id))
         finally:
             classified.unpersist()
 

@@ -20,7 +20,7 @@ from reelstats.functions.calendar import month_start
 from reelstats.operators.monthly import shape_monthly
 from reelstats.operators.titles import titles_as_of
 from reelstats.sinks.serving import ServingTable
-from reelstats.streaming.common import REDELIVERY_DELAY, trigger_options
+from reelstats.streaming.common import consume, once_per_message, trigger_options
 
 TITLE = "title"
 VOTE = "vote"
@@ -84,8 +84,8 @@ def start_title_refresh(events: DataFrame, table: ServingTable, state: str, chec
         return spark.read.schema(schema).parquet(f"{state}/{name}").filter(F.col("batch") <= batch_id).drop("batch")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_versions():
-            return
+        if table.applied((checkpoint, batch_id)):
+            return consume(batch)
         batch = batch.persist()
         try:
             batch.filter(F.col("kind") == TITLE).select("movie_id", "ingest_ts", "seq", "title").write.mode(
@@ -117,13 +117,13 @@ def start_title_refresh(events: DataFrame, table: ServingTable, state: str, chec
                 F.max("last_ts").alias("last_ts"),
             )
             rows = shape_monthly(titles_as_of(totals, stored("titles", batch_id), "last_ts"))
-            table.upsert(rows, version=batch_id)
+            table.upsert(rows, (checkpoint, batch_id))
         finally:
             batch.unpersist()
 
-    deduped = events.withWatermark("ingest_ts", REDELIVERY_DELAY).dropDuplicates(["kind", "seq", "ingest_ts"])
     return (
-        deduped.writeStream.foreachBatch(apply)
+        once_per_message(events, "kind", "seq")
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()

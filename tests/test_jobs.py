@@ -20,20 +20,22 @@ def test_monthly_job_rerun_is_stable(spark):
     d = sf_dir("sf0.001")
     root = scratch_path(spark, "monthly-serving")
     v0 = jobs.monthly_ratings_job(spark, d, root)
-    first = jobs.monthly_table(spark, root).read(v0).cache()
+    first = jobs.monthly_table(spark, root).read()
     v1 = jobs.monthly_ratings_job(spark, d, root)
     assert v1 == v0 + 1
     assert _same(first, jobs.monthly_table(spark, root).read())
     assert _same(first, batch.monthly_ratings(spark, d))
 
 
-def test_replayed_version_is_a_no_op(spark):
+def test_replayed_micro_batch_is_a_no_op(spark):
     d = sf_dir("sf0.001")
     table = jobs.monthly_table(spark, scratch_path(spark, "replay"))
     rows = batch.monthly_ratings(spark, d)
-    table.publish(rows, version=5)
-    table.publish(rows.limit(1), version=5)
-    assert table.committed_versions() == [5]
+    assert table.latest_version() is None and table.read().count() == 0
+    table.publish(rows.limit(2))
+    table.publish(rows, ("stream", 0))
+    table.publish(rows.limit(1), ("stream", 0))
+    assert table.latest_version() == 1 and table.applied(("stream", 0)) and not table.applied(("other", 0))
     assert _same(table.read(), rows)
 
 
@@ -76,7 +78,7 @@ def test_lines_and_serving_jobs(spark):
     assert _same(jobs.popular_table(spark, f"{sroot}/popular").read(), feeds.serving_upsert_popular(spark, d))
     mroot = scratch_path(spark, "merge")
     jobs.serving_merge_job(spark, d, mroot)
-    merged = spark.read.parquet(f"{mroot}/monthly/v=000000000000")
+    merged = jobs.ServingTable(spark, f"{mroot}/monthly", jobs.MONTHLY_KEY, jobs.MONTHLY_SNAPSHOT_SCHEMA).read()
     assert _same(merged, feeds.serving_merge_snapshot(spark, d))
 
 
