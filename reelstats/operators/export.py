@@ -66,3 +66,12 @@ def popular_envelopes(popular: DataFrame) -> DataFrame:
         envelope(POPULAR_KEY).alias("msg_key"),
         envelope(POPULAR_VALUE).alias("msg_value"),
     )
+
+
+def topic_messages(envelopes: DataFrame, topic: str, period_col: str) -> DataFrame:
+    """Enveloped rows as messages for ``topic``: the ``topic``, ``key`` and ``value`` columns that Spark's
+    Kafka writer takes, with the movie and period they are about."""
+    return envelopes.select(
+        F.lit(topic).alias("topic"), "movie_id", F.col(period_col).alias("period"),
+        F.col("msg_key").alias("key"), F.col("msg_value").alias("value"),
+    )

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import export, monthly, serving, windows
+from reelstats.operators.health import feed_health
 from reelstats.operators.titles import latest_titles
 from reelstats.sources import csv_lines, envelopes, json_votes
 from reelstats.sources.tables import (
@@ -114,4 +115,15 @@ def lines_to_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ratings built straight from the raw vote and catalogue lines."""
     votes = csv_lines.valid_votes(csv_lines.classify_vote_lines(read_table(spark, data_dir, VOTE_LINES)))
     titles = csv_lines.valid_titles(csv_lines.classify_title_lines(read_table(spark, data_dir, TITLE_LINES)))
-    return monthly.monthly_ratings(votes, titles)
+    return monthly.monthly_ratings(votes, titles, unique_messages=True)
+
+
+def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, redeliveries and rejected messages per raw feed and UTC arrival day."""
+    votes, payloads, titles, results = (read_table(spark, data_dir, t) for t in (VOTE_LINES, VOTE_JSON, TITLE_LINES, RESULT_CHANGELOG))
+    return (
+        feed_health(VOTE_LINES, votes, csv_lines.classify_vote_lines(votes))
+        .unionByName(feed_health(VOTE_JSON, payloads, json_votes.classify_vote_json(payloads)))
+        .unionByName(feed_health(TITLE_LINES, titles, csv_lines.classify_title_lines(titles)))
+        .unionByName(feed_health(RESULT_CHANGELOG, results, envelopes.classify_envelopes(results), "reason"))
+    )

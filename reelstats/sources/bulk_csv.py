@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from reelstats.sources.csv_lines import VOTE_HEADER, classify_title_text, classify_vote_text
 
+
 def load_vote_csv_folder(spark: SparkSession, path: str, header: str = VOTE_HEADER) -> tuple[DataFrame, DataFrame]:
     """``(votes, rejects)`` of a headed CSV folder; every line but the headers lands in exactly one, rejects unchanged."""
     lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line")).filter(F.col("line") != header)
@@ -23,11 +24,12 @@ def load_vote_csv_folder(spark: SparkSession, path: str, header: str = VOTE_HEAD
 LATIN_1 = "ISO-8859-1"
 
 
-def _single_byte_table(encoding: str) -> tuple[str, str]:
+def single_byte_table(encoding: str) -> tuple[str, str]:
     """The upper half (bytes 128-255) as read in Latin-1 and as decoded in ``encoding``, for ``translate``.
 
     Built from Python's codec for the encoding, so no character table is
-    written out by hand.  Bytes the encoding leaves undefined are dropped.
+    written out by hand.  Bytes the encoding leaves undefined
+    come last in the first text and have no partner in the second, so ``translate`` drops them.
     """
     raw = bytes(range(128, 256))
     source, target = [], []
@@ -64,7 +66,7 @@ def read_line_folder(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     )
     if native:
         return raw
-    source, target = _single_byte_table(encoding)
+    source, target = single_byte_table(encoding)
     return raw.select(F.translate("line", source, target).alias("line"))
 
 

@@ -14,6 +14,7 @@ VOTE_LINES = "vote_lines"
 VOTE_JSON = "vote_json"
 TITLE_CHANGES = "title_changes"
 TITLE_LINES = "title_lines"
+TITLE_FILES = "title_files"
 RESULT_CHANGELOG = "result_changelog"
 RATINGS_SNAPSHOT = "ratings_snapshot"
 
