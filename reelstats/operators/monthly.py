@@ -107,24 +107,21 @@ def latest_arrival_day(votes: DataFrame) -> DataFrame:
     return votes.agg(F.max("ingest_ts").alias("max_ts")).select(utc_date("max_ts").alias("arrival_day"))
 
 
+def votes_of_touched_months(votes: DataFrame) -> DataFrame:
+    """Raw votes, with their ``month``, of the movie-months that got a counted vote on the latest arrival day."""
+    today = votes.filter(F.col("rating").isNotNull() & (F.col("ingest_ts") >= scalar(start_of_latest_arrival_day(votes), "at")))
+    touched = today.select("movie_id", month_start("vote_date").alias("month")).distinct()
+    return votes.withColumn("month", month_start("vote_date")).join(touched, ["movie_id", "month"], "left_semi")
+
+
 def monthly_ratings_touched(votes: DataFrame, title_changes: DataFrame) -> DataFrame:
     """Full monthly rows of every movie-month that got a counted vote on the latest arrival day.
 
-    The touched keys are found first; the votes are semi-joined to them before
-    aggregation, so only the touched movie-months are recounted.  When the vote
-    table is partitioned by month, the join on the month prunes the untouched
-    partitions at run time.
+    The start of that day filters the scan that finds the touched keys, and the raw votes are
+    semi-joined to them before de-duplication, so only votes of touched movie-months are shuffled by message.
     """
-    counted = counted_votes(votes, "ingest_ts", "vote_date", "movie_id", "user_id", "rating")
-    day = latest_arrival_day(votes)
-    touched = (
-        counted.withColumn("arrival_day", utc_date("ingest_ts"))
-        .join(day, "arrival_day")
-        .select("movie_id", month_start("vote_date").alias("month"))
-        .distinct()
-    )
-    keyed = counted.withColumn("month", month_start("vote_date")).join(touched, ["movie_id", "month"], "left_semi")
-    per_user = keyed.groupBy("movie_id", "month", "user_id").agg(
+    counted = counted_votes(votes_of_touched_months(votes), "month", "movie_id", "user_id", "rating")
+    per_user = counted.groupBy("movie_id", "month", "user_id").agg(
         F.count("*").alias("vote_count"), F.sum("rating").alias("rating_sum")
     )
     totals = per_user.groupBy("movie_id", "month").agg(
