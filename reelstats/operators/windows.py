@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.calendar import day_label, epoch_day, utc_date
+from reelstats.functions.calendar import day_label, epoch_day
 from reelstats.operators.dedup import counted_votes
+from reelstats.operators.monthly import start_of_latest_arrival_day
 from reelstats.operators.scalars import scalar
 from reelstats.operators.titles import current_title_lookup
 
@@ -163,14 +164,8 @@ def popular_spans(
 
 def touched_window_starts(votes: DataFrame, window_days: int) -> DataFrame:
     """``movie_id, start`` of every window holding a counted vote that arrived on the latest UTC arrival day."""
-    counted = counted_votes(votes, "ingest_ts", "vote_date", "movie_id", "rating")
-    latest = votes.agg(F.max("ingest_ts").alias("max_ts")).select(utc_date("max_ts").alias("arrival_day"))
-    days = (
-        counted.withColumn("arrival_day", utc_date("ingest_ts"))
-        .join(latest, "arrival_day")
-        .select("movie_id", epoch_day("vote_date").alias("day"))
-        .distinct()
-    )
+    today = votes.filter(F.col("rating").isNotNull() & (F.col("ingest_ts") >= scalar(start_of_latest_arrival_day(votes), "at")))
+    days = today.select("movie_id", epoch_day("vote_date").alias("day")).distinct()
     return days.select(
         "movie_id", F.explode(F.sequence(F.col("day") - F.lit(window_days - 1), F.col("day"))).alias("start")
     ).distinct()
@@ -187,13 +182,13 @@ def popular_movies_touched(
     """Daily batch: the windows touched by the latest arrival day, and those of them that are popular.
 
     Returns ``(touched_keys, popular_rows)``.  Totals cover all votes of any
-    arrival day.  Only the touched movies' daily totals are swept, and their
+    arrival day.  Only the touched movies' votes are de-duplicated and swept, and their
     runs are expanded only where they meet a touched window.  A serving table
     replaces the rows of every touched key with ``popular_rows``, which also
     removes windows whose mean has fallen below the bound.
     """
     touched = touched_window_starts(votes, window_days)
-    daily = daily_totals(votes).join(touched.select("movie_id").distinct(), "movie_id", "left_semi")
+    daily = daily_totals(votes.join(touched.select("movie_id").distinct(), "movie_id", "left_semi"))
     runs = window_runs(daily, window_days).filter(
         (F.col("vote_count") >= F.lit(min_votes))
         & ((F.col("rating_sum") / F.col("vote_count")) >= F.lit(float(min_average)))
