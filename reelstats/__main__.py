@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from reelstats import schemas
-from reelstats.plans import jobs
+from reelstats.plans import jobs, published
 
 
 def _session(master: str | None, ui: bool) -> SparkSession:
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reelstats")
     parser.add_argument("job", choices=[
         "monthly", "popular", "touched", "touched-popular", "dedup", "lines", "ingest", "export", "bulk-load",
-        "serving-upsert", "serving-merge", "rating-model", "stream-feeds",
+        "serving-upsert", "serving-merge", "serving-daily", "rating-model", "stream-feeds",
     ])
     parser.add_argument("--data", help="folder holding <table>.parquet files (for bulk-load: the CSV folder)")
     parser.add_argument("--out", required=True)
@@ -75,6 +75,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.serving_upsert_job(spark, d, out)
     elif args.job == "serving-merge":
         jobs.serving_merge_job(spark, d, out)
+    elif args.job == "serving-daily":
+        published.serving_daily_upsert(spark, d, out)
     elif args.job == "stream-feeds":
         from reelstats.streaming import end_to_end
         from reelstats.streaming.common import file_stream

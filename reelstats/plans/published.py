@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import export, monthly, windows
+from reelstats.operators import export, monthly, serving, windows
+from reelstats.plans.jobs import MONTHLY_KEY, MONTHLY_SNAPSHOT_SCHEMA
 from reelstats.session import scratch_path
+from reelstats.sinks.serving import ServingTable
 from reelstats.sinks.tables import write_quarantine
-from reelstats.sources import catalogue_files, csv_lines
+from reelstats.sources import catalogue_files, csv_lines, envelopes
 from reelstats.sources.envelopes import MONTHLY_TOPIC, POPULAR_TOPIC
-from reelstats.sources.tables import TITLE_FILES, TITLE_LINES, VOTE_LINES, read_table
+from reelstats.sources.tables import RATINGS_SNAPSHOT, RESULT_CHANGELOG, TITLE_FILES, TITLE_LINES, VOTE_LINES, read_table
 
 
 def catalogue_file_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -40,3 +42,29 @@ def lines_to_result_topics(spark: SparkSession, data_dir: str, out_root: str | N
     messages.write.mode("overwrite").partitionBy("topic").parquet(f"{root}/topics")
     written = spark.read.schema(messages.schema).parquet(f"{root}/topics")
     return written.select(F.col("topic"), "movie_id", "period", "key", "value")
+
+
+def serving_daily_upsert(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Daily run of the monthly serving table: upsert the result messages, and log every change by arrival day.
+
+    The first run starts the table from the stored snapshot.  A run writes the rows of changed keys only,
+    messages applied before write nothing, and unusable messages go to a quarantine.  The log of a run is
+    named after the table version it leads to: a run that stops before that version exists is
+    repeated as a whole and writes the same log again.  Returns the log of all runs.
+    """
+    root = out_root or scratch_path(spark, "daily-upsert")
+    table = ServingTable(spark, f"{root}/monthly", MONTHLY_KEY, MONTHLY_SNAPSHOT_SCHEMA)
+    if table.latest_version() is None:
+        table.publish(read_table(spark, data_dir, RATINGS_SNAPSHOT).distinct())
+    classified = envelopes.classify_envelopes(read_table(spark, data_dir, RESULT_CHANGELOG)).persist()
+    try:
+        write_quarantine(envelopes.envelope_failures(classified), f"{root}/quarantine")
+        changes = serving.daily_changes(table.read(), envelopes.envelope_rows(classified))
+        log = f"{root}/changes/version={table.latest_version() + 1}"
+        changes.write.mode("overwrite").parquet(log)
+    finally:
+        classified.unpersist()
+    written = spark.read.schema(changes.schema).parquet(log)
+    table.upsert(serving.latest_per_key(written, MONTHLY_KEY, serving.MONTHLY_VALUE_COLUMNS, ["updated_at"]))
+    write_quarantine(table.expired(), f"{root}/expired")
+    return spark.read.schema(changes.schema).parquet(f"{root}/changes").select(*changes.columns)

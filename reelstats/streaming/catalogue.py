@@ -1,19 +1,17 @@
 """The title catalogue maintained from the title change stream.
 
-Each micro-batch merges its changes into the catalogue and publishes the
-result as a new version of a serving table keyed by movie, so readers always
-see a complete catalogue.  The latest change per movie wins by
+Each micro-batch upserts the movies it changes into a serving table keyed by
+movie, so readers always see a complete catalogue.  The latest change per movie wins by
 ``(ingest_ts, seq)``, which makes redelivered changes and replays harmless.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.schemas import CATALOGUE
-from reelstats.sinks.serving import ServingTable
+from reelstats.sinks.serving import ServingTable, newer_rows
 from reelstats.streaming.common import consume, trigger_options
 
 
@@ -21,13 +19,9 @@ def catalogue_table(spark: SparkSession, root: str) -> ServingTable:
     return ServingTable(spark, root, ["movie_id"], CATALOGUE)
 
 
-def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Latest row per movie over the current catalogue and new changes."""
-    both = current.select(*CATALOGUE.fieldNames()).unionByName(changes.select(*CATALOGUE.fieldNames()))
-    latest = both.groupBy("movie_id").agg(
-        F.max_by(F.struct("release_year", "title", "ingest_ts", "seq"), F.struct("ingest_ts", "seq")).alias("l")
-    )
-    return latest.select("movie_id", "l.release_year", "l.title", "l.ingest_ts", "l.seq")
+def newer_titles(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """The latest change per movie that is newer than its row in the current catalogue."""
+    return newer_rows(current, changes.select(*CATALOGUE.fieldNames()), ["movie_id"], ["ingest_ts", "seq"])
 
 
 def start_catalogue(
@@ -40,7 +34,7 @@ def start_catalogue(
     def publish(batch: DataFrame, batch_id: int) -> None:
         if table.applied((checkpoint, batch_id)):
             return consume(batch)
-        table.publish(merge_changes(table.read(), batch), (checkpoint, batch_id))
+        table.upsert(newer_titles(table.read(), batch), (checkpoint, batch_id))
 
     return (
         changes.writeStream.foreachBatch(publish)

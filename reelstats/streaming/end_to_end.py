@@ -25,7 +25,7 @@ from reelstats import schemas
 from reelstats.plans.jobs import monthly_table, popular_table
 from reelstats.sinks.tables import MONTH_PARTITION
 from reelstats.sources import csv_lines
-from reelstats.streaming.catalogue import catalogue_table, current_titles, merge_changes
+from reelstats.streaming.catalogue import catalogue_table, current_titles, newer_titles
 from reelstats.streaming.common import await_all, consume, file_stream, trigger_options
 from reelstats.streaming.ingest import classified_title_lines, start_vote_line_ingest
 from reelstats.streaming.monthly import start_monthly_serving
@@ -74,7 +74,7 @@ def start_catalogue_from_lines(lines: DataFrame, layout: FeedLayout, trigger: di
             csv_lines.title_rejects(batch).write.mode("overwrite").parquet(
                 f"{layout.quarantine('title_lines')}/batch={batch_id:012d}"
             )
-            table.publish(merge_changes(table.read(), csv_lines.valid_titles(batch)), (checkpoint, batch_id))
+            table.upsert(newer_titles(table.read(), csv_lines.valid_titles(batch)), (checkpoint, batch_id))
         finally:
             batch.unpersist()
 

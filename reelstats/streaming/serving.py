@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators import serving
-from reelstats.sinks.serving import ServingTable, Source, merge_latest
+from reelstats.sinks.serving import ServingTable, Source, newer_rows
 from reelstats.sources import envelopes
 from reelstats.streaming.common import once_per_message, trigger_options
 
@@ -59,7 +59,7 @@ def merge_results(rows: DataFrame, monthly: ServingTable, popular: ServingTable,
     m_rows = rows.filter(F.col("topic") == envelopes.MONTHLY_TOPIC)
     p_rows = rows.filter(F.col("topic") == envelopes.POPULAR_TOPIC).withColumn("rating_average", F.round("rating_average", 2))
     for table, new in ((monthly, m_rows), (popular, p_rows)):
-        table.publish(merge_latest(table.read(), new.select(*table.schema.fieldNames()), table.key_columns, order), source)
+        table.upsert(newer_rows(table.read(), new.select(*table.schema.fieldNames()), table.key_columns, order), source)
 
 
 def start_result_sink(

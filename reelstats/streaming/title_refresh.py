@@ -21,6 +21,7 @@ from reelstats.operators.monthly import shape_monthly
 from reelstats.operators.titles import titles_as_of
 from reelstats.sinks.serving import ServingTable
 from reelstats.streaming.common import consume, once_per_message, trigger_options
+from reelstats.streaming.lanes import store_batch
 
 TITLE = "title"
 VOTE = "vote"
@@ -79,9 +80,9 @@ def start_title_refresh(events: DataFrame, table: ServingTable, state: str, chec
                         trigger: dict | None = None) -> StreamingQuery:
     spark = events.sparkSession
 
-    def stored(name: str, batch_id: int) -> DataFrame:
-        schema = T.StructType([*STORED[name].fields, T.StructField("batch", T.LongType())])
-        return spark.read.schema(schema).parquet(f"{state}/{name}").filter(F.col("batch") <= batch_id).drop("batch")
+    def titles(batch_id: int) -> DataFrame:
+        schema = T.StructType([*STORED["titles"].fields, T.StructField("batch", T.LongType())])
+        return spark.read.schema(schema).parquet(f"{state}/titles").filter(F.col("batch") <= batch_id).drop("batch")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.applied((checkpoint, batch_id)):
@@ -100,13 +101,10 @@ def start_title_refresh(events: DataFrame, table: ServingTable, state: str, chec
                     F.max("ingest_ts").alias("last_ts"),
                 )
             )
-            increments.select(*STORED["votes"].fieldNames()).write.mode("overwrite").partitionBy("month").parquet(
-                f"{state}/votes/batch={batch_id:012d}"
-            )
+            seen = store_batch(increments, f"{state}/votes", batch_id, "month", STORED["votes"])
             touched = increments.select("movie_id", "month").distinct()
             per_user = (
-                stored("votes", batch_id)
-                .join(touched, ["movie_id", "month"], "left_semi")
+                seen.join(touched, ["movie_id", "month"], "left_semi")
                 .groupBy("movie_id", "month", "user_id")
                 .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("last_ts").alias("last_ts"))
             )
@@ -116,7 +114,7 @@ def start_title_refresh(events: DataFrame, table: ServingTable, state: str, chec
                 F.count("*").alias("unique_voter_count"),
                 F.max("last_ts").alias("last_ts"),
             )
-            rows = shape_monthly(titles_as_of(totals, stored("titles", batch_id), "last_ts"))
+            rows = shape_monthly(titles_as_of(totals, titles(batch_id), "last_ts"))
             table.upsert(rows, (checkpoint, batch_id))
         finally:
             batch.unpersist()

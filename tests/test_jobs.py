@@ -1,12 +1,16 @@
 """Jobs that write tables: reruns leave results unchanged, publishes are atomic versions."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators import windows
-from reelstats.plans import batch, feeds, jobs
+from reelstats.plans import batch, feeds, jobs, published
 from reelstats.session import scratch_path
+from reelstats.sinks.serving import ServingTable
 from reelstats.sinks.tables import read_by_month
 from tests.oracle import sf_dir
 
@@ -39,6 +43,55 @@ def test_replayed_micro_batch_is_a_no_op(spark):
     assert _same(table.read(), rows)
 
 
+def test_upserts_write_changed_keys_and_old_versions_expire(spark, monkeypatch):
+    kept = 4
+    monkeypatch.setattr("reelstats.sinks.serving.CHANGES_KEPT", kept)
+    root = scratch_path(spark, "upserts")
+    table = ServingTable(spark, root, ["k"], spark.range(0).selectExpr("id AS k", "id AS v").schema)
+    pairs = lambda *rows: spark.createDataFrame(rows, "k long, v long")
+    folders = lambda: {p.name: p for p in Path(urlparse(root).path).glob("rows-*")}
+    want = {k: {0} for k in range(100)}
+    table.publish(spark.range(100).selectExpr("id AS k", "0 AS v"))
+    first = set(folders())
+    for i in range(2 * kept + 3):
+        before = set(folders())
+        table.upsert(pairs((i % 7, i), (i % 7, -i)), ("stream", i), keys=pairs((50 + i % 3, 0)))
+        want[i % 7] = {i, -i}
+        want.pop(50 + i % 3, None)
+        if i == 0:
+            (new,) = set(folders()) - before
+            assert spark.read.parquet(f"{root}/{new}").count() == 3  # two new rows and one removed key
+    assert not table.applied(("stream", i + 1)) and table.applied(("stream", i)) and not table.applied(("other", 0))
+    table.upsert(pairs((1, 1)), ("stream", i))
+    got = {}
+    for r in ServingTable(spark, root, ["k"], table.schema).read().collect():
+        got.setdefault(r.k, set()).add(r.v)
+    assert got == want
+    assert not first & set(folders()) and len(folders()) < 2 * kept + 2
+    for _ in range(2):  # another run, which may not remove what it did not write
+        ServingTable(spark, root, ["k"], table.schema).publish(pairs((1, 1)))
+    expired = {r.folder for r in table.expired().collect()}
+    assert expired and expired < set(folders()) and table.read().count() == 1
+
+
+def test_daily_upsert_survives_a_stop_and_repeats(spark, monkeypatch):
+    d = sf_dir("odd")
+    root = scratch_path(spark, "daily-upsert")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ServingTable, "upsert", stop)
+        with pytest.raises(RuntimeError):
+            published.serving_daily_upsert(spark, d, root)
+    log = published.serving_daily_upsert(spark, d, root).collect()
+    again = published.serving_daily_upsert(spark, d, root)
+    assert Counter(log) == Counter(again.collect()) == Counter(published.serving_daily_upsert(spark, d).collect()) and log
+    table = jobs.ServingTable(spark, f"{root}/monthly", jobs.MONTHLY_KEY, jobs.MONTHLY_SNAPSHOT_SCHEMA).read()
+    assert _same(table, feeds.serving_merge_snapshot(spark, d).distinct())
+
+
 def test_touched_upsert_keeps_other_rows(spark):
     d = sf_dir("sf0.001")
     root = scratch_path(spark, "touched")

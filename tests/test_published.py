@@ -5,10 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from reelstats.plans import batch, feeds, learning, published
+from reelstats.plans import batch, feeds, learning, published, reference_sql
 from reelstats.session import scratch_path
 from reelstats.sources.catalogue_files import classify_title_files, current_catalogue
-from tests.oracle import sf_dir
+from tests.oracle import assert_same_rows, sf_dir
 
 
 def _catalogue(files):
@@ -45,6 +45,12 @@ def test_undefined_bytes_and_missing_line_feeds(spark):
     assert reasons == [(0, "bad_integer"), (2, "undefined_byte"), (3, "empty")]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_upsert_matches_reference_sql(spark, folder):
+    d = sf_dir(folder)
+    assert assert_same_rows(published.serving_daily_upsert(spark, d), reference_sql("serving_daily_upsert"), d)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_feed_health_adds_up(spark, folder):
     d = sf_dir(folder)
