@@ -157,4 +157,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     held = find_contamination(docs, benchmark).select("row_id", "text_hash").distinct()
-    return matching(docs, held, "left_anti").drop("_row", "_text")
+    return matching(docs, held, "left_anti")

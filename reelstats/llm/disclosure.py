@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.rows import row_id, text_hash
+from reelstats.llm.rows import row_id, spare_name, text_hash
 from reelstats.llm.storage import stored
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -169,8 +169,9 @@ def sanitised(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     A null text stays null.
     """
     found = find_personal_data(docs, rule).filter(F.size("spans") > 0).select("row_id", "text_hash", "spans").dropDuplicates(["row_id", "text_hash"])
-    marked = docs.withColumns({"_row": row_id(), "_text": text_hash()})
-    joined = marked.join(found.withColumnsRenamed({"row_id": "_row", "text_hash": "_text", "spans": "_spans"}), ["_row", "_text"], "left")
+    row, key, spans = (spare_name(docs, name) for name in ("row", "text_key", "marked"))
+    marked = docs.withColumns({row: row_id(), key: text_hash()})
+    joined = marked.join(found.toDF(row, key, spans), [row, key], "left")
     empty = F.array().cast(f"array<{SPAN}>")
 
     def merge(done: Column, span: Column) -> Column:
@@ -179,12 +180,12 @@ def sanitised(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
         return F.when((F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] > span["start"]),
                       F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(wider))).otherwise(F.concat(done, F.array(span)))
 
-    joined = joined.withColumn("_spans", F.aggregate("_spans", empty, merge))
+    joined = joined.withColumn(spans, F.aggregate(spans, empty, merge))
     kinds = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    before = F.concat(F.array(F.lit(0)), F.slice("_spans.end", F.lit(1), F.size("_spans") - 1))
-    kept = F.zip_with("_spans", before, lambda s, b: F.concat(F.substring(F.col("text"), b + 1, s["start"] - b), F.get(kinds, s["kind"])))
-    rest = F.substring(F.col("text"), F.element_at("_spans", -1)["end"] + 1, F.length("text"))
-    cleaned = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(kept, ""), rest)))
+    before = F.concat(F.array(F.lit(0)), F.slice(F.col(spans)["end"], F.lit(1), F.size(spans) - 1))
+    kept = F.zip_with(spans, before, lambda s, b: F.concat(F.substring(F.col("text"), b + 1, s["start"] - b), F.get(kinds, s["kind"])))
+    rest = F.substring(F.col("text"), F.element_at(spans, -1)["end"] + 1, F.length("text"))
+    cleaned = joined.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.concat(F.array_join(kept, ""), rest)))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return cleaned.drop(row, key, spans)

@@ -209,4 +209,4 @@ def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) ->
         .agg(F.min(F.struct(F.col("doc_id").isNull(), row_id().alias("row_id"), "text_hash")).alias("kept"))
         .select("kept.row_id", "kept.text_hash")
     )
-    return matching(docs, kept, "left_semi").dropDuplicates(["_row", "_text"]).drop("_row", "_text")
+    return matching(docs, kept, "left_semi", once=True)

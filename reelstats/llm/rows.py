@@ -15,8 +15,20 @@ def text_hash() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """``docs`` semi- or anti-joined to ``rows(row_id, text_hash)``; all columns stay as they are."""
-    marked = docs.withColumns({"_row": row_id(), "_text": text_hash()})
-    same = (marked["_row"] == rows["row_id"]) & (marked["_text"] == rows["text_hash"])
-    return marked.join(rows, same, how)
+def spare_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores put in front until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def matching(docs: DataFrame, rows: DataFrame, how: str, once: bool = False) -> DataFrame:
+    """``docs`` semi- or anti-joined to ``rows(row_id, text_hash)``; all columns stay as they are.
+
+    With ``once``, one of the rows that share both id and text stays.
+    """
+    row, text = spare_name(docs, "row"), spare_name(docs, "text_key")
+    marked = docs.withColumns({row: row_id(), text: text_hash()})
+    found = marked.join(rows, (marked[row] == rows["row_id"]) & (marked[text] == rows["text_hash"]), how)
+    return (found.dropDuplicates([row, text]) if once else found).drop(row, text)

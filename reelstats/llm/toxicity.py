@@ -194,12 +194,15 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit([t.encode() for t in sample["text"]], sample["label"].tolist())
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1 over each whole text; a null text counts as empty."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``docs`` with a score from 0 to 1 over each whole text in ``column``; a null text counts as empty.
+
+    A column that already has that name is replaced.
+    """
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([model.score(t or b"") for t in batch], dtype="float64")
 
-    return docs.withColumn("toxicity", score(F.col("text").cast("binary")))
+    return docs.withColumn(column, score(F.col("text").cast("binary")))

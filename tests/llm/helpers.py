@@ -14,4 +14,4 @@ def documents(spark: SparkSession, texts: list, ids: list | None = None) -> Data
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """The same rows with extra columns under names that operators use themselves."""
     return docs.selectExpr("*", "1 AS fingerprint", "'x' AS component_id", "2 AS score", "3 AS row_id", "4 AS text_hash",
-                           "5 AS base", "6 AS spans", "7 AS toxicity", "8 AS words", "9 AS size", "10 AS label")
+                           "5 AS base", "6 AS spans", "7 AS toxicity", "8 AS words", "9 AS size", "10 AS label", "11 AS row", "12 AS text_key", "13 AS marked")

@@ -3,6 +3,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from tests.llm.helpers import with_clashing_columns
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -19,6 +20,16 @@ def test_stages_keep_the_columns_and_only_drop_rows(spark, data_root, folder):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, d).count() == rows
 
 
+def test_stages_leave_columns_with_their_own_names_alone(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    docs = with_clashing_columns(spark.read.parquet(f"{d}/documents.parquet"))
+    extra = docs.columns[5:]
+    want = docs.select(*extra).first()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, d)
+        assert after.columns == docs.columns and after.select(*extra).distinct().collect() == [want], name
+
+
 def test_an_empty_table_passes_every_stage(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{d}/documents.parquet").limit(0)
