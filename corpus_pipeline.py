@@ -7,9 +7,11 @@ All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.llm import contamination, disclosure, near_duplicates, pieces, toxicity
 from reelstats.llm.queries import piece_model_path
+from reelstats.llm.rows import spare_name
 from reelstats.llm.storage import stored
 from reelstats.sources.tables import read_table
 
@@ -17,7 +19,8 @@ from reelstats.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents below the toxicity cut; the model learns from all labelled documents of the folder."""
     model = toxicity.train(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).filter(f"toxicity < {toxicity.CUT_SCORE}").drop("toxicity")
+    score = spare_name(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, score).filter(F.col(score) < toxicity.CUT_SCORE).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
