@@ -4,7 +4,8 @@ Texts become templates: numbers, capitalised names and units of measure turn int
 placeholders.  Windows of template words are hashed and joined between documents and
 benchmark.  Where windows line up, the values behind the placeholders are compared: a
 copied or re-parameterised question replaces each value by one other value throughout,
-while texts that only share a frame do not.
+while texts that only share a frame do not.  Windows are also hashed word for word, without
+regard to case, so that a copy is found whatever its words are taken for.
 """
 
 from __future__ import annotations
@@ -59,25 +60,33 @@ _UNIT_HASHES = np.zeros(0, np.uint64)
 _UNIT_HASHES = _word_hashes(" ".join(UNITS).encode())[0]
 
 
-def template_windows(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(position, hash, word hashes)`` of each window in which at least half of the words are literal."""
+def template_windows(text: bytes, size: int) -> tuple[np.ndarray, ...]:
+    """``(position, hash, framed, worded)`` of each window, and the hashes of all words behind placeholders.
+
+    ``framed`` windows, in which at least half of the words are literal, come as templates.  Every
+    window with a placeholder also comes word for word (``worded``).
+    """
     value, template = _word_hashes(text)
+    slots = np.where(template == value, np.uint64(0), value)
     count = len(value) - size + 1
     if count < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), value
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, bool), slots
     literal = np.concatenate(([0], np.cumsum(template == value)))
-    mixed = np.zeros(count, np.uint64)
+    literal = literal[size:] - literal[:-size]
+    words = np.stack((template, value))
+    mixed = np.zeros((2, count), np.uint64)
     for i in range(size):
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + template[i : i + count]
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[:, i : i + count]
     mixed ^= mixed >> np.uint64(32)
-    at = np.flatnonzero(2 * (literal[size:] - literal[:-size]) >= size)
-    return at, mixed[at], np.where(template == value, np.uint64(0), value)
+    framed = 2 * literal >= size
+    form, at = np.nonzero(np.stack((framed, literal < size)))
+    return at, mixed[form, at], framed[at], form == 1, slots
 
 
 def _windows(texts: DataFrame, sizes: list[int] | None = None, known: np.ndarray | None = None) -> DataFrame:
-    """Template windows of ``texts(row_id, text_hash, text)``.
+    """Windows of ``texts(row_id, text_hash, text)``, as templates and word for word (see ``template_windows``).
 
-    ``slots`` holds the hashes of the words behind placeholders, and 0 for literal words.
+    ``slots`` holds the hashes of the words behind placeholders, and 0 for words that the window's hash covers.
     Without ``sizes``, a text shorter than ``WINDOW_WORDS`` is one window.  Given the bit map
     ``known``, only windows in it are returned.
     """
@@ -87,20 +96,20 @@ def _windows(texts: DataFrame, sizes: list[int] | None = None, known: np.ndarray
             for row, digest, text in zip(*(batch.column(i) for i in range(3))):
                 raw = text.as_py() or b""
                 for size in sizes or [min(WINDOW_WORDS, max(SHORTEST_ITEM, len(_word_hashes(raw)[0])))]:
-                    at, mixed, slots = template_windows(raw, size)
+                    at, mixed, framed, worded, slots = template_windows(raw, size)
                     if known is not None:
                         place = mixed >> np.uint64(64 - FILTER_BITS)
                         hit = (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                        at, mixed = at[hit], mixed[hit]
+                        at, mixed, framed, worded = at[hit], mixed[hit], framed[hit], worded[hit]
                     if len(at):
-                        values = slots[at[:, None] + np.arange(size)].view(np.int64)
+                        values = np.where(worded[:, None], np.uint64(0), slots[at[:, None] + np.arange(size)]).view(np.int64)
                         ends = np.arange(0, values.size + 1, size, dtype=np.int32)
                         yield pa.RecordBatch.from_arrays(
                             [pa.repeat(row, len(at)), pa.repeat(digest, len(at)), pa.repeat(pa.scalar(size, pa.int32()), len(at)),
-                             pa.array(at), pa.array(mixed.view(np.int64)), pa.ListArray.from_arrays(ends, values.ravel())],
-                            names=["row_id", "text_hash", "size", "position", "window", "slots"])
+                             pa.array(at), pa.array(framed), pa.array(mixed.view(np.int64)), pa.ListArray.from_arrays(ends, values.ravel())],
+                            names=["row_id", "text_hash", "size", "position", "framed", "window", "slots"])
 
-    schema = "row_id long, text_hash long, size int, position long, window long, slots array<long>"
+    schema = "row_id long, text_hash long, size int, position long, framed boolean, window long, slots array<long>"
     return texts.mapInArrow(found, schema)
 
 
@@ -117,9 +126,10 @@ def _bit_map(windows: DataFrame) -> np.ndarray:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """``(row_id, text_hash, item_id, share, changed)``: documents that hold at least ``min_share`` of a benchmark item.
 
-    ``share`` counts the item's template windows found in the document, in alignments whose
-    placeholders are consistent: each value of the item stands for one value of the document
-    and the other way round.  ``changed`` tells a re-parameterised copy from a literal one.
+    ``share`` counts the item's windows found in the document, word for word or as templates in
+    alignments whose placeholders are consistent: each value of the item stands for one value of
+    the document and the other way round.  It is the share of all windows or, if larger, of those
+    that have a template.  ``changed`` tells a re-parameterised copy from a literal one.
     ``row_id`` is the ``doc_id`` (see ``rows.row_id`` for null ones).  Items of fewer than
     ``SHORTEST_ITEM`` words and null or empty texts on either side never match; items shorter
     than a window match as a whole.  Repeated rows give one result row.
@@ -131,23 +141,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
     hits = _windows(docs.select(row_id().alias("row_id"), text_hash().alias("text_hash"), F.col("text").cast("binary")),
                     sizes or [WINDOW_WORDS], _bit_map(items))
     wanted = items.select(F.col("row_id").alias("item_id"), F.col("text_hash").alias("item_hash"), "size", "window",
-                          F.col("position").alias("item_position"), F.col("slots").alias("item_slots"))
-    totals = wanted.groupBy("item_id", "item_hash").agg(F.count("*").alias("total"))
+                          F.col("position").alias("item_position"), "framed", F.col("slots").alias("item_slots"))
+    counted = lambda total, framed: (F.count("*").alias(total), F.count_if("framed").alias(framed))
+    totals = wanted.select("item_id", "item_hash", "item_position", "framed").distinct().groupBy("item_id", "item_hash").agg(*counted("total", "total_framed"))
     pair = ["row_id", "text_hash", "item_id", "item_hash"]
     values = F.filter(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")), lambda v: (v["item"] != 0) | (v["doc"] != 0))
+    place = F.struct(F.col("item_position").alias("position"), "framed")
     aligned = (
-        hits.join(wanted, ["window", "size"])
+        hits.drop("framed").join(wanted, ["window", "size"])
         .groupBy(*pair, (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg(F.collect_set("item_position").alias("positions"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
+        .agg(F.collect_set(place).alias("positions"), F.collect_set(F.when(F.col("item_slots") == F.col("slots"), place)).alias("copied"),
+             F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
     )
     one_to_one = (F.size(F.array_distinct("values.item")) == F.size("values")) & (F.size(F.array_distinct("values.doc")) == F.size("values"))
     return (
-        aligned.filter(one_to_one)
-        .select(*pair, F.exists("values", lambda v: v["item"] != v["doc"]).alias("changed"), F.explode("positions").alias("position"))
-        .groupBy(*pair, "position").agg(F.min("changed").alias("changed"))
-        .groupBy(*pair).agg(F.count("*").alias("found"), F.max("changed").alias("changed"))
+        aligned.select(*pair, (one_to_one & F.exists("values", lambda v: v["item"] != v["doc"])).alias("changed"),
+                       F.explode(F.when(one_to_one, F.col("positions")).otherwise(F.col("copied"))).alias("place"))
+        .groupBy(*pair, "place.position", "place.framed").agg(F.min("changed").alias("changed"))
+        .groupBy(*pair).agg(*counted("found", "found_framed"), F.max("changed").alias("changed"))
         .join(totals, ["item_id", "item_hash"])
-        .withColumn("share", F.col("found") / F.col("total"))
+        .withColumn("share", F.greatest(F.col("found") / F.col("total"), F.try_divide("found_framed", "total_framed")))
         .filter(F.col("share") >= min_share)
         .groupBy("row_id", "text_hash", "item_id")
         .agg(F.max("share").alias("share"), F.min("changed").alias("changed"))
