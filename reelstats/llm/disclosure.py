@@ -1,10 +1,10 @@
 """Personal data, and the terms around it that give it away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern.  Removing them may not
-be enough: a name that always stands beside the same address still reveals it.  Corpus
-counts estimate how much of an entity's information a nearby term carries, as pointwise
-mutual information over the entity's own information; terms above a threshold are marked as
-well.  Everything is DataFrame functions.
+be enough: a name that always shares a document with the same address still reveals it.
+Corpus counts estimate how much of an entity's information a term carries, as pointwise
+mutual information over the entity's own information; terms above a threshold are marked
+wherever they stand in a document that holds the entity.  Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -30,13 +30,18 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 #: A term stands between white space or punctuation, so that the edge of the searched context never cuts one.
 TERM = r"(?<=\s)\p{L}{3,}(?=[\s.,;:!?])"
+#: A whole word, anywhere in a text.
+_EDGE = r"[\p{L}\p{M}\p{N}_]"
+WORD = rf"(?<!{_EDGE})\p{{L}}{{3,}}+(?!{_EDGE})"
+#: Words on each side of a term that tell one mention of it from another.
+NEIGHBOURS = 3
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    """``reach``: code points searched beside an entity; ``min_contexts``: different surroundings a term must share
-    with an entity; ``max_share``: share of the entity's information that a term may carry."""
+    """``min_contexts``: different surroundings in which a term must share a document with an entity, or stand within
+    ``reach`` code points of it; ``max_share``: share of the entity's information that a term may carry."""
 
     reach: int = 40
     min_contexts: int = 2
@@ -64,7 +69,7 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
-def matches(text: Column, pattern: str, kind: int = 0) -> Column:
+def matches(text: Column, pattern: str | Column, kind: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as spans, from what lies between them.
 
     ``start`` and ``end`` count code points; matches are never empty.
@@ -102,18 +107,58 @@ def _terms_beside(text: Column, span: Column, reach: int) -> Column:
                     moved(span["end"], F.substring(text, span["end"] + 1, F.lit(reach))))
 
 
-def _revealing(beside: DataFrame, docs: DataFrame, rule: Disclosure) -> DataFrame:
+def _entity(span: Column) -> Column:
+    return F.xxhash64(span["kind"], F.lower(span["value"]))
+
+
+def _side_by_side(held: DataFrame) -> DataFrame:
+    """``(entity, term, near)``: in how many different surroundings a term stands beside an entity."""
+    return (
+        held.select("base", F.explode(F.arrays_zip("base", "beside")).alias("s"))
+        .select("base", _entity(F.col("s.base")).alias("entity"), F.xxhash64("s.beside.value").alias("context"), F.explode("s.beside").alias("span"))
+        .filter(~F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (F.col("span.start") < b["end"])))
+        .groupBy("entity", F.col("span.value").alias("term")).agg(F.approx_count_distinct("context").alias("near"))
+    )
+
+
+def _together(held: DataFrame, entities: DataFrame) -> DataFrame:
+    """``(entity, term, contexts, both)``: documents that hold an entity of ``entities`` and a term, wherever they stand.
+
+    A document counts with the surroundings of the term's first mention, so that copies of one text are one context.
+    """
+    words = F.regexp_extract_all(F.lower(F.regexp_replace("text", PATTERNS["email"], " ")), F.lit(WORD), F.lit(0))
+    around = lambda i: F.xxhash64(F.slice("words", F.greatest(i + 1 - NEIGHBOURS, F.lit(1)), F.lit(2 * NEIGHBOURS + 1)))
+    mentions = F.transform("words", lambda w, i: F.struct(w.alias("term"), F.struct(i.alias("at"), around(i).alias("context")).alias("mention")))
+    holders = held.select("row_id", "text_hash", F.explode(F.transform("base", _entity)).alias("entity")).join(entities, "entity")
+    holders = holders.groupBy("text_hash").agg(F.collect_set("entity").alias("entities"), F.count_distinct("row_id").alias("copies"))
+    return (
+        held.join(holders.select("text_hash"), "text_hash", "left_semi")
+        .select("text_hash", words.alias("words")).select("text_hash", F.explode(mentions).alias("m"))
+        .groupBy("text_hash", "m.term").agg(F.min("m.mention").alias("first"))
+        .join(holders, "text_hash")
+        .select(F.explode("entities").alias("entity"), "term", "first.context", "copies")
+        .groupBy("entity", "term", "context").agg(F.sum("copies").alias("both"))
+        .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("both").alias("both"))
+    )
+
+
+def _revealing(held: DataFrame, docs: DataFrame, rule: Disclosure) -> DataFrame:
     """``(entity, term)`` where the term carries more than ``max_share`` of the entity's information.
 
     With N documents, n(t) and n(e) of them holding the term and the entity and n(t, e) holding
-    them side by side, the share is log(N n(t,e) / (n(t) n(e))) / log(N / n(e)).
+    both, the share is log(N n(t,e) / (n(t) n(e))) / log(N / n(e)).
     """
+    near = _side_by_side(held).filter(F.col("near") >= rule.min_contexts)
+    entities = (
+        held.select("row_id", "text_hash", F.explode(F.transform("base", _entity)).alias("entity"))
+        .groupBy("entity").agg(F.count_distinct("text_hash", "row_id").alias("with_entity"), F.count_distinct("text_hash").alias("texts"))
+    )
+    # an entity of fewer texts has too few contexts, unless a term stands beside it in enough places of one
+    judged = entities.filter(F.col("texts") >= rule.min_contexts).select("entity").union(near.select("entity")).distinct()
     pairs = (
-        beside.groupBy("entity", "term")
-        .agg(F.approx_count_distinct("context").alias("contexts"), F.count_distinct("text_hash", "row_id").alias("both"))
-        .filter(F.col("contexts") >= rule.min_contexts)
+        _together(held, judged).join(near, ["entity", "term"], "left")
+        .filter((F.col("contexts") >= rule.min_contexts) | F.col("near").isNotNull())
     )
-    entities = beside.groupBy("entity").agg(F.count_distinct("text_hash", "row_id").alias("with_entity"))
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     terms = words.groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.lit(float(max(1, docs.count())))
@@ -136,20 +181,21 @@ def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> Data
         docs.select("doc_id", row_id().alias("row_id"), text_hash().alias("text_hash"), text.alias("text"))
         .withColumn("base", base_spans(F.col("text")))
         .withColumn("beside", F.transform("base", lambda s: _terms_beside(F.col("text"), s, rule.reach)))
-        .drop("text"),
+        .withColumn("text", F.when(F.size("base") > 0, F.col("text"))),
         "personal-data",
     )
-    beside = (
-        found.filter(F.size("base") > 0)
-        .select("row_id", "text_hash", "base", F.explode(F.arrays_zip("base", "beside")).alias("s"))
-        .select("row_id", "text_hash", "base", F.xxhash64(F.col("s.base.kind"), F.lower("s.base.value")).alias("entity"),
-                F.xxhash64("s.beside.value").alias("context"), F.explode("s.beside").alias("span"))
-        .filter(~F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (F.col("span.start") < b["end"])))
-        .select("row_id", "text_hash", "entity", "context", F.col("span.value").alias("term"), "span")
+    held = found.filter(F.size("base") > 0)
+    revealing = stored(_revealing(held, docs, rule), "revealing-terms")
+    terms = (
+        held.select("row_id", "text_hash", F.explode(F.transform("base", _entity)).alias("entity"))
+        .join(revealing, "entity").groupBy("row_id", "text_hash").agg(F.collect_set("term").alias("terms"))
     )
+    any_term = F.concat(F.lit(rf"(?iu)(?<!{_EDGE})(?:"), F.array_join("terms", "|"), F.lit(rf")(?!{_EDGE})"))
+    apart = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     marked = (
-        beside.join(_revealing(beside, docs, rule), ["entity", "term"])
-        .groupBy("row_id", "text_hash").agg(F.collect_set("span").alias("terms"))
+        held.join(terms, ["row_id", "text_hash"]).dropDuplicates(["row_id", "text_hash"])
+        .select("row_id", "text_hash", F.filter(matches(F.col("text"), any_term, KINDS.index("term")), apart).alias("terms"))
+        .withColumn("terms", F.transform("terms", lambda t: t.withField("value", F.lower(t["value"]))))
     )
     return found.join(marked, ["row_id", "text_hash"], "left").select(
         "row_id", "text_hash", "doc_id", "base",
