@@ -1,7 +1,8 @@
 """Licence notices in documents: fixed phrases, and an exact set-similarity join with templates.
 
-A text block (a line) matches a template if it holds at least a given share of the template's
-words.  Words are ordered by how many lines of the corpus hold them, rarest first.  A block that
+A text block matches a template if it holds at least a given share of the template's words.
+Blocks are the lines, and all runs of words as long as the longest template, so that a notice
+wrapped over several lines counts as well.  Words are ordered by how many lines of the corpus hold them, rarest first.  A block that
 reaches the threshold must hold one of a template's few rarest words (prefix filter), hold
 enough template words at all (length filter), and have enough of them left from the first
 common one on (positional filter).  Only blocks that pass are compared in full.
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +44,7 @@ class TemplateIndex:
     """Templates by their rarest words, for a containment threshold."""
 
     def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], threshold: float):
+        self.longest = max((len(words_of(text.encode())) for text in templates.values()), default=0)
         self.sets = {label: frozenset(words_of(text.encode())) for label, text in templates.items()}
         self.need = {label: math.ceil(threshold * len(words) - 1e-9) for label, words in self.sets.items()}
         vocabulary = sorted(set().union(*self.sets.values()), key=lambda w: (frequency.get(w, 0), w))
@@ -64,6 +67,14 @@ class TemplateIndex:
                     if common >= self.need[label]:
                         yield label, common / len(self.sets[label])
 
+    def matches_in_runs(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
+        """``matches`` of every run of ``longest`` words; only runs around a word of some prefix can have any."""
+        for at in (i for i, word in enumerate(words) if word in self.prefix):
+            first = max(0, at - self.longest + 1)
+            if any(self.matches(words[first : at + self.longest])):
+                for start in range(first, at + 1):
+                    yield from self.matches(words[start : start + self.longest])
+
 
 def _binary_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
@@ -91,7 +102,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thresh
     Columns: ``doc_id``, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and ``last_word``
     (smallest and largest start of one, null without), ``base_labels``, ``labels`` (the templates' too; distinct,
     sorted, comma-joined) and ``score`` (1 for a phrase, else the largest share of a template in a
-    line).  A null or empty text has no words and no labels.  Repeated rows each keep their row.
+    block).  A null or empty text has no words and no labels.  Repeated rows each keep their row.
     """
     vocabulary = {w for text in templates.values() for w in words_of(text.encode())}
     index = TemplateIndex(templates, line_frequencies(docs, vocabulary), threshold)
@@ -114,10 +125,10 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thresh
                 at = joined.find(phrase, at + 1)
         labels, score = set(base), float(bool(base))
         if not index.prefix.keys().isdisjoint(words):
-            for line in folded.split(b"\n"):
-                for label, share in index.matches(line.split()):
-                    labels.add(label)
-                    score = max(score, share)
+            in_lines = (found for line in folded.split(b"\n") for found in index.matches(line.split()))
+            for label, share in chain(in_lines, index.matches_in_runs(words)):
+                labels.add(label)
+                score = max(score, share)
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
                 ",".join(sorted(base)), ",".join(sorted(labels)), score)
 

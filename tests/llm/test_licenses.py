@@ -32,5 +32,11 @@ def test_join_finds_every_block_above_the_threshold():
             assert {label for label, _ in index.matches(block)} == want
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    notices = [TEMPLATES["bsd"].replace("without ", "without\n * "), TEMPLATES["mit"].replace(" ", "\n"), TEMPLATES["bsd"][:50] + "\n" + "other words\n" * 20 + TEMPLATES["bsd"][50:]]
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(documents(spark, [f"some code\n * {n}\nmore code" for n in notices])).collect()}
+    assert got == {0: ("bsd", 1), 1: ("mit", 1), 2: ("", 0)}
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
