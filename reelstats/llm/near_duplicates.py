@@ -178,12 +178,13 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``(doc_id, text_hash, fingerprint, component_id)`` for every row of ``docs``.
+    """``(doc_id, text_hash, fingerprint, component_id, root)`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that a document reaches over links of
     fingerprints within ``max_bits`` bits, its own included.  Texts that are null, empty or
     without words share the fingerprint 0 and are linked like any others.  Repeated rows and
     ids each keep their row.  A component without any id has a null ``component_id``.
+    ``root`` is a fingerprint that tells components apart whatever their ids are.
     """
     prints = stored(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
@@ -193,8 +194,8 @@ def near_duplicate_groups(
         .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     )
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = stored(rooted.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint-groups")
-    return prints.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    groups = stored(rooted.join(lowest, "root").select("fingerprint", "component_id", "root"), "fingerprint-groups")
+    return prints.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -205,7 +206,7 @@ def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) ->
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     kept = (
-        groups.groupBy("component_id")
+        groups.groupBy("root")
         .agg(F.min(F.struct(F.col("doc_id").isNull(), row_id().alias("row_id"), "text_hash")).alias("kept"))
         .select("kept.row_id", "kept.text_hash")
     )

@@ -72,6 +72,12 @@ def test_components_of_a_chain_and_a_hub(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_different_texts_without_ids_or_with_one_id_stay(spark):
+    texts = ["first text about rivers", "another one on bridges", "a third that names clouds", "the last tells of trains"]
+    kept = one_per_group(documents(spark, texts + texts[:1], [None, None, 7, 7, None]))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     long = " ".join(f"word{i}" for i in range(60))
     docs = with_clashing_columns(documents(spark, [long, long.upper(), "something else entirely here", None, "", long], [3, 2, 9, None, 8, 3]))
