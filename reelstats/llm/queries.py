@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import (contamination, disclosure, license_scan, link_trust, near_duplicates, pieces,
-                           quality_ranking, risk_rules, toxicity)
+                           quality_ranking, risk_rules, toxicity, vector_neighbours)
 from reelstats.sources.tables import read_table
 
 
@@ -80,3 +80,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units."""
     found = contamination.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(F.nullif("row_id", F.lit(-(2**63))).alias("doc_id"), "item_id", "share", "changed")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector, by a cosine of 0.9 or more."""
+    return vector_neighbours.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
