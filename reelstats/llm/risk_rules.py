@@ -19,17 +19,15 @@ from reelstats.llm.storage import stored
 
 SPACE = r"\x20\x09-\x0D"
 WINDOW_WORDS = 8
-#: What each rule measures, over the columns of ``text_metrics``; higher is worse.
+#: What each rule measures, over the columns of ``text_metrics``; higher is worse, null without words.
 RULES = {
-    "symbols": "n_symbols / word_chars",
-    "duplicate_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
-    "few_words": "1 - n_distinct_words / n_words",
-    "capitals": "n_capitals / word_chars",
+    "symbols": "try_divide(n_symbols, word_chars)",
+    "duplicate_lines": "try_divide(n_dup_lines, n_lines)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "few_words": "1 - try_divide(n_distinct_words, n_words)",
+    "capitals": "try_divide(n_capitals, word_chars)",
 }
 CUTOFFS = [0.02, 0.04, 0.06, 0.08, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
-#: Beyond so many false rejections the tail is replaced by its Chernoff bound, which is never smaller.
-EXACT_TERMS = 5_000
 
 
 @dataclass(frozen=True)
@@ -83,21 +81,29 @@ def text_metrics(docs: DataFrame) -> DataFrame:
     return counted.withColumn("n_repeat_words", F.when(F.col("placed").isNull(), 0).otherwise(covered).cast("long")).drop("placed")
 
 
+def _log_factorial(n: Column) -> Column:
+    """Exact up to 20, then by Stirling's series, whose error stays below 1e-11."""
+    x = n.cast("double")
+    series = x * F.log(x) - x + F.log(2 * math.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
+    return F.when(n <= 20, F.log(F.factorial(F.least(n, F.lit(20)).cast("int")).cast("double"))).otherwise(series)
+
+
 def binomial_tail(rejected: Column, total: Column, risk: float) -> Column:
-    """P(X <= rejected) for X binomial with ``total`` trials of probability ``risk``."""
-    odds = math.log(risk / (1 - risk))
-    first = total * math.log1p(-risk)
+    """P(X <= rejected) for X binomial with ``total`` trials of probability ``risk``; 1 from the mean on.
+
+    The terms are summed from the largest, the one of ``rejected``, down to where they no longer count.
+    """
+    largest = (_log_factorial(total) - _log_factorial(rejected) - _log_factorial(total - rejected)
+               + rejected * math.log(risk) + (total - rejected) * math.log1p(-risk))
 
     def add(done: Column, i: Column) -> Column:
-        term = done["term"] + F.log((total - i + 1) / i) + odds
-        top = F.greatest(done["sum"], term)
-        return F.struct(term.alias("term"), (top + F.log1p(F.exp(F.least(done["sum"], term) - top))).alias("sum"))
+        term = done["term"] * (rejected - i + 1) / (total - rejected + i) * ((1 - risk) / risk)
+        return F.struct(term.alias("term"), (done["sum"] + term).alias("sum"))
 
-    terms = F.filter(F.sequence(F.lit(0), F.least(rejected, F.lit(EXACT_TERMS)).cast("int")), lambda i: i > 0)
-    exact = F.exp(F.aggregate(terms, F.struct(first.cast("double").alias("term"), first.cast("double").alias("sum")), add, lambda d: d["sum"]))
-    share = rejected / total
-    bound = F.exp(-total * (share * F.log(share / risk) + (1 - share) * F.log((1 - share) / (1 - risk))))
-    return F.when(rejected >= total * risk, 1.0).when(rejected <= EXACT_TERMS, exact).otherwise(bound)
+    terms = F.least(rejected, F.ceil(9 * F.sqrt(total * risk)) + 60)
+    one = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
+    relative = F.aggregate(F.filter(F.sequence(F.lit(0).cast("long"), terms), lambda i: i > 0), one, add, lambda d: d["sum"])
+    return F.when(rejected >= total * risk, 1.0).otherwise(F.exp(largest) * relative)
 
 
 def _stratum(risk: Risk) -> Column:
@@ -132,12 +138,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Da
 
     A text fails the base rules with fewer than 20 words or with over 30 % of them in repeated windows; null
     and empty texts do.  ``failed_rules`` lists the rules whose cutoff for the document's language is
-    exceeded.  Labels with ``quality`` 1 mark good documents; others and null ones are left out.
+    exceeded.  Labels with ``quality`` 1 mark good documents; others and null ones are left out, and so are
+    labelled texts without words, which tell nothing about the cutoffs.
     Repeated rows each keep their row.
     """
     metrics = stored(text_metrics(docs), "text-metrics")
     good = labels.filter("quality = 1").select(F.col("doc_id").cast("long")).distinct()
-    cutoffs = F.broadcast(choose_cutoffs(metrics.join(good, "doc_id"), risk))  # one row per stratum
+    cutoffs = F.broadcast(choose_cutoffs(metrics.filter("n_words > 0").join(good, "doc_id"), risk))  # one row per stratum
     rules = F.array(*[F.struct(F.lit(rule).alias("rule"), F.expr(measure).alias("value")) for rule, measure in RULES.items()])
     failed = F.transform(F.filter(rules, lambda r: r["value"] > F.element_at("cutoffs", r["rule"])), lambda r: r["rule"])
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

@@ -26,11 +26,11 @@ def test_metrics_by_definition(spark):
 
 
 def test_binomial_tail_is_exact(spark):
-    cases = [(0, 50), (2, 400), (7, 400), (30, 4000), (0, 100_000), (60, 2000)]
+    cases = [(0, 50), (2, 400), (7, 400), (30, 4000), (0, 100_000), (60, 2000), (19, 1010), (21, 1100), (5_600, 300_000), (5_990, 300_000), (59_800, 3_000_000)]
     rows = spark.createDataFrame(cases, "k long, n long").select("k", "n", binomial_tail(F.col("k"), F.col("n"), 0.02).alias("p")).collect()
     for k, n, p in rows:
         term = [math.exp(math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(0.02) + (n - i) * math.log(0.98)) for i in range(k + 1)]
-        assert math.isclose(p, sum(term) if k < n * 0.02 else 1.0, rel_tol=1e-6)
+        assert math.isclose(p, math.fsum(term) if k < n * 0.02 else 1.0, rel_tol=1e-6)
 
 
 def test_cutoffs_follow_the_labels(spark):
@@ -44,3 +44,10 @@ def test_cutoffs_follow_the_labels(spark):
     few = judge_quality(docs, labels.limit(50), Risk())
     assert few.filter("size(failed_rules) > 0").count() == 0  # too few labels to vouch for any cutoff
     assert judge_quality(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_good_labels_on_texts_without_words(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(700)] + ["", None, " \n", ""]
+    docs = documents(spark, texts)
+    judged = {r.doc_id: r.kept for r in judge_quality(docs, docs.selectExpr("doc_id", "1 AS quality")).collect()}
+    assert judged == {i: i < 700 for i in range(704)}
