@@ -1,16 +1,15 @@
 """The whole streaming job, from raw vote and catalogue lines to both serving tables.
 
-Three stages, each checkpointed on its own:
+One query for each feed, checkpointed on its own:
 
-1. catalogue lines -> quarantine of bad lines + the published catalogue;
-2. vote lines -> quarantine of bad lines + a month-partitioned landing table
-   (Spark's file sink: every message lands exactly once);
-3. the landing table, read as a stream -> monthly ratings (exact distinct
-   voters) and popular movies, each upserted into its serving table.
+* catalogue lines -> quarantine of bad lines + the published catalogue;
+* vote lines, each parsed once -> quarantine of bad lines + a month-partitioned landing table + monthly ratings (exact
+  distinct voters) and popular movies, each upserted into its serving table.
 
-``run_once`` drives the stages in order until the input is drained, applying
-catalogue messages before votes; ``start`` runs them side by side for a
-continuously arriving feed.
+Every output knows the micro-batches that it holds, so after a stop in the middle of one only what is missing is added.
+
+``run_once`` drains the catalogue feed and then the vote feed; ``start`` runs them side by side for
+continuously arriving feeds.
 """
 
 from __future__ import annotations
@@ -18,18 +17,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats import schemas
 from reelstats.plans.jobs import monthly_table, popular_table
-from reelstats.sinks.tables import MONTH_PARTITION
 from reelstats.sources import csv_lines
 from reelstats.streaming.catalogue import catalogue_table, current_titles, newer_titles
-from reelstats.streaming.common import await_all, consume, file_stream, trigger_options
-from reelstats.streaming.ingest import classified_title_lines, start_vote_line_ingest
-from reelstats.streaming.monthly import start_monthly_serving
-from reelstats.streaming.popular import start_popular_serving
+from reelstats.streaming.arrivals import new_messages
+from reelstats.streaming.common import await_all, trigger_options
+from reelstats.streaming.ingest import land_votes, quarantine
+from reelstats.streaming.monthly import FIRST_VOTE, monthly_updates, with_first_votes
+from reelstats.streaming.popular import popular_updates
 
 
 @dataclass
@@ -68,66 +65,74 @@ def start_catalogue_from_lines(lines: DataFrame, layout: FeedLayout, trigger: di
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.applied((checkpoint, batch_id)):
-            return consume(batch)
-        batch = batch.persist()
+            return
+        messages = new_messages(batch.select("seq", "ingest_ts", "line"), batch_id, f"{checkpoint}/arrivals")
+        classified = csv_lines.classify_title_text(messages).persist()
         try:
-            csv_lines.title_rejects(batch).write.mode("overwrite").parquet(
-                f"{layout.quarantine('title_lines')}/batch={batch_id:012d}"
-            )
-            table.upsert(newer_titles(table.read(), csv_lines.valid_titles(batch)), (checkpoint, batch_id))
+            quarantine(csv_lines.title_rejects(classified), layout.quarantine("title_lines"), batch_id)
+            table.upsert(newer_titles(table.read(), csv_lines.valid_titles(classified)), (checkpoint, batch_id))
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     return (
-        classified_title_lines(lines)
-        .writeStream.foreachBatch(apply)
+        lines.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()
     )
 
 
-def _stage_three(spark: SparkSession, layout: FeedLayout, window_days: int, min_votes: int, min_average: float,
-                 trigger: dict | None) -> list[StreamingQuery]:
-    by_month = T.StructType([*schemas.VOTES.fields, T.StructField(MONTH_PARTITION, T.StringType())])
-    landed = file_stream(spark, layout.landing, by_month).drop(MONTH_PARTITION)
+def start_vote_jobs(lines: DataFrame, layout: FeedLayout, *, window_days: int, min_votes: int, min_average: float,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Land and quarantine vote lines and keep both serving tables up to date, in one query."""
+    spark = lines.sparkSession
+    checkpoint = layout.checkpoint("votes")
 
-    def catalogue():
+    def catalogue() -> DataFrame:
         return current_titles(spark, layout.catalogue)
 
-    return [
-        start_monthly_serving(landed, catalogue, monthly_table(spark, layout.monthly), layout.checkpoint("monthly"),
-                              unique_messages=True, trigger=trigger),
-        start_popular_serving(
-            landed, catalogue, popular_table(spark, layout.popular), layout.checkpoint("popular"),
-            window_days=window_days, min_votes=min_votes, min_average=min_average, unique_messages=True,
-            trigger=trigger,
-        ),
-    ]
+    monthly = monthly_updates(spark, catalogue, monthly_table(spark, layout.monthly), checkpoint)
+    popular = popular_updates(catalogue, popular_table(spark, layout.popular), checkpoint, window_days=window_days, min_votes=min_votes,
+                              min_average=min_average)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        messages = new_messages(batch.filter(f"NOT {FIRST_VOTE}"), batch_id, f"{checkpoint}/arrivals").persist()
+        try:
+            quarantine(csv_lines.vote_rejects(messages), layout.quarantine("vote_lines"), batch_id)
+            votes = csv_lines.valid_votes(messages)
+            land_votes(votes, layout.landing, batch_id)
+            monthly(votes, batch.filter(FIRST_VOTE), batch_id)
+            popular(votes, batch_id)
+        finally:
+            messages.unpersist()
+            batch.unpersist()
+
+    classified = csv_lines.classify_vote_text(lines.select("seq", "ingest_ts", "line"))
+    return (
+        with_first_votes(classified, csv_lines.valid_votes(classified))
+        .writeStream.foreachBatch(apply)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_options(trigger))
+        .start()
+    )
 
 
 def run_once(vote_lines: DataFrame, title_lines: DataFrame, layout: FeedLayout, *, window_days: int = 30,
              min_votes: int = 100, min_average: float = 4.0) -> None:
-    """Drain both feeds through the three stages, catalogue first."""
-    spark = vote_lines.sparkSession
+    """Drain both feeds, catalogue first."""
     await_all([start_catalogue_from_lines(title_lines, layout)])
-    await_all(
-        start_vote_line_ingest(vote_lines, layout.landing, layout.quarantine("vote_lines"), layout.checkpoint("ingest"))
-    )
-    await_all(_stage_three(spark, layout, window_days, min_votes, min_average, None))
+    await_all([start_vote_jobs(vote_lines, layout, window_days=window_days, min_votes=min_votes, min_average=min_average)])
 
 
 def start(vote_lines: DataFrame, title_lines: DataFrame, layout: FeedLayout, *, trigger: dict,
           window_days: int = 30, min_votes: int = 100, min_average: float = 4.0) -> list[StreamingQuery]:
-    """Run all stages continuously with the given trigger (e.g. ``{'processingTime': '10 seconds'}``).
+    """Run both queries continuously with the given trigger (e.g. ``{'processingTime': '10 seconds'}``).
 
     The catalogue messages that are there already are applied first, so that no vote is read before them.
     """
-    spark = vote_lines.sparkSession
     await_all([start_catalogue_from_lines(title_lines, layout)])
-    queries = [start_catalogue_from_lines(title_lines, layout, trigger)]
-    queries += start_vote_line_ingest(
-        vote_lines, layout.landing, layout.quarantine("vote_lines"), layout.checkpoint("ingest"), trigger
-    )
-    queries += _stage_three(spark, layout, window_days, min_votes, min_average, trigger)
-    return queries
+    return [
+        start_catalogue_from_lines(title_lines, layout, trigger),
+        start_vote_jobs(vote_lines, layout, window_days=window_days, min_votes=min_votes, min_average=min_average, trigger=trigger),
+    ]

@@ -1,67 +1,70 @@
 """Monthly ratings maintained from the vote stream, with exact distinct voters.
 
-Spark rejects a distinct count on a stream, and chained aggregations.  The
-count is made exact by adding two projections of the stream and summing them
-per movie and month in update mode:
+Totals are kept per movie and month, and every micro-batch adds what it brings:
 
-* every counted vote, once per message, adds ``(1, rating, 0)``;
-* the first vote of each (movie, month, user) adds ``(0, 0, 1)``.
+* each new counted vote adds one vote and its rating;
+* the first vote of each (movie, month, user) adds one voter.
 
-The second branch keeps one small state row per voter, movie and month and
-never expires it: votes of any age count and totals never close.  Each
-micro-batch upserts its changed keys, titled by the current catalogue, into
-the monthly serving table, which knows the batches it holds, so a replayed one is a no-op.
+Which messages are new is looked up by arrival day (``arrivals``).  First votes are found by the stream's own state,
+one small row per voter, movie and month, where copies do no harm.  It never expires: votes of any age count and
+totals never close.  Run such streams on the RocksDB state store, which holds the state on disk.
+
+Each micro-batch upserts its changed keys, titled by the current catalogue, into the monthly serving table.  Both
+tables know the micro-batches that they hold, so a replayed one is a no-op.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.functions.calendar import month_start
 from reelstats.operators.export import monthly_envelopes
 from reelstats.operators.monthly import shape_monthly
 from reelstats.sinks.serving import ServingTable
-from reelstats.streaming.common import consume, once_per_message, trigger_options
+from reelstats.streaming.arrivals import new_messages
+from reelstats.streaming.common import consume, trigger_options
+
+#: Marks the rows that stand for a voter's first vote on a movie in a month.
+FIRST_VOTE = "first_vote"
+
+TOTALS = T.StructType(
+    [
+        T.StructField("movie_id", T.IntegerType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("vote_count", T.LongType()),
+        T.StructField("rating_sum", T.LongType()),
+        T.StructField("unique_voter_count", T.LongType()),
+    ]
+)
 
 
-def monthly_totals_stream(votes: DataFrame, unique_messages: bool = False) -> DataFrame:
-    """Running ``movie_id, month, vote_count, rating_sum, unique_voter_count`` (update mode).
+def with_first_votes(messages: DataFrame, votes: DataFrame) -> DataFrame:
+    """The stream ``messages`` and one marked row per (movie, month, user), at the first of ``votes`` that counts.
 
-    ``unique_messages`` declares that ``votes`` holds no redelivered copies (a landing table), which saves their state.
+    ``votes`` is the same stream as typed votes.
     """
-    counted = (votes if unique_messages else once_per_message(votes)).filter(F.col("rating").isNotNull())
-    per_vote = counted.select(
-        "movie_id",
-        month_start("vote_date").alias("month"),
-        F.lit(1).cast("long").alias("votes"),
-        F.col("rating").cast("long").alias("points"),
-        F.lit(0).cast("long").alias("voters"),
-    )
-    first_votes = (
-        votes.filter(F.col("rating").isNotNull())
-        .select("movie_id", month_start("vote_date").alias("month"), "user_id")
-        .dropDuplicates(["movie_id", "month", "user_id"])
-        .select(
-            "movie_id",
-            "month",
-            F.lit(0).cast("long").alias("votes"),
-            F.lit(0).cast("long").alias("points"),
-            F.lit(1).cast("long").alias("voters"),
-        )
-    )
-    return (
-        per_vote.unionByName(first_votes)
-        .groupBy("movie_id", "month")
-        .agg(
-            F.sum("votes").alias("vote_count"),
-            F.sum("points").alias("rating_sum"),
-            F.sum("voters").alias("unique_voter_count"),
-        )
-    )
+    counted = votes.filter(F.col("rating").isNotNull())
+    first = counted.select("movie_id", month_start("vote_date").alias("vote_date"), "user_id").dropDuplicates()
+    return messages.withColumn(FIRST_VOTE, F.lit(False)).unionByName(first.withColumn(FIRST_VOTE, F.lit(True)), allowMissingColumns=True)
+
+
+def monthly_increments(votes: DataFrame, first_votes: DataFrame) -> DataFrame:
+    """What a micro-batch adds to the totals of each movie and month."""
+    key = ["movie_id", month_start("vote_date").alias("month")]
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    per_vote = votes.filter(F.col("rating").isNotNull()).select(*key, one.alias("votes"), F.col("rating").cast("long").alias("points"), zero.alias("voters"))
+    per_voter = first_votes.select(*key, zero.alias("votes"), zero.alias("points"), one.alias("voters"))
+    return _summed(per_vote.unionByName(per_voter), "votes", "points", "voters")
+
+
+def _summed(rows: DataFrame, votes: str, points: str, voters: str) -> DataFrame:
+    return rows.groupBy("movie_id", "month").agg(
+        F.sum(votes).alias("vote_count"), F.sum(points).alias("rating_sum"), F.sum(voters).alias("unique_voter_count"))
 
 
 def write_changelog(rows: DataFrame, changelog: str, batch_id: int) -> None:
@@ -79,6 +82,42 @@ def read_changelog_latest(spark, changelog: str) -> DataFrame:
     return latest.select("movie_id", "year_month", "m.msg_key", "m.msg_value")
 
 
+def monthly_updates(
+    spark: SparkSession,
+    catalogue: Callable[[], DataFrame],
+    table: ServingTable,
+    checkpoint: str,
+    *,
+    changelog: str | None = None,
+    legacy_label: bool = False,
+) -> Callable[[DataFrame, DataFrame, int], None]:
+    """A function of ``(new votes, first votes, batch id)`` that brings totals and serving table up to date."""
+    totals = ServingTable(spark, f"{checkpoint}/totals", ["movie_id", "month"], TOTALS)
+
+    def apply(votes: DataFrame, first_votes: DataFrame, batch_id: int) -> None:
+        source = (checkpoint, batch_id)
+        if table.applied(source):
+            return
+        added = monthly_increments(votes, first_votes).persist()
+        changed = added.select("movie_id", "month")
+        try:
+            if not totals.applied(source):
+                known = totals.read().join(changed, ["movie_id", "month"], "left_semi")
+                totals.upsert(_summed(known.unionByName(added), *TOTALS.fieldNames()[2:]), source)
+            sums = totals.read().join(changed, ["movie_id", "month"], "left_semi")
+            rows = shape_monthly(sums.join(catalogue().select("movie_id", "title"), "movie_id"), legacy_label).persist()
+            try:
+                if changelog:
+                    write_changelog(rows, changelog, batch_id)
+                table.upsert(rows, source)
+            finally:
+                rows.unpersist()
+        finally:
+            added.unpersist()
+
+    return apply
+
+
 def start_monthly_serving(
     votes: DataFrame,
     catalogue: Callable[[], DataFrame],
@@ -87,7 +126,6 @@ def start_monthly_serving(
     *,
     changelog: str | None = None,
     legacy_label: bool = False,
-    unique_messages: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Upsert each micro-batch's changed monthly rows into ``table``.
@@ -95,22 +133,20 @@ def start_monthly_serving(
     ``catalogue()`` is called in every micro-batch and returns the current
     ``movie_id, title``, so renames reach the rows updated afterwards.
     """
+    update = monthly_updates(votes.sparkSession, catalogue, table, checkpoint, changelog=changelog, legacy_label=legacy_label)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.applied((checkpoint, batch_id)):
             return consume(batch)
-        titled = batch.join(catalogue().select("movie_id", "title"), "movie_id")
-        rows = shape_monthly(titled, legacy_label).persist()
+        batch = batch.persist()  # the stream's state may be read only once in a micro-batch
         try:
-            if changelog:
-                write_changelog(rows, changelog, batch_id)
-            table.upsert(rows, (checkpoint, batch_id))
+            update(new_messages(batch.filter(f"NOT {FIRST_VOTE}"), batch_id, f"{checkpoint}/arrivals"), batch.filter(FIRST_VOTE), batch_id)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
     return (
-        monthly_totals_stream(votes, unique_messages)
-        .writeStream.outputMode("update")
+        with_first_votes(votes, votes)
+        .writeStream.outputMode("append")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.operators import serving
 from reelstats.sinks.serving import ServingTable, Source, newer_rows
 from reelstats.sources import envelopes
-from reelstats.streaming.common import once_per_message, trigger_options
+from reelstats.streaming.arrivals import new_messages
+from reelstats.streaming.common import trigger_options
 
 ORDER = [T.StructField("ingest_ts", T.TimestampType()), T.StructField("seq", T.LongType())]
 MONTHLY_ROWS = T.StructType(
@@ -75,7 +76,7 @@ def start_result_sink(
     popular = popular_rows_table(spark, popular_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        classified = envelopes.classify_envelopes(batch).persist()
+        classified = envelopes.classify_envelopes(new_messages(batch, batch_id, f"{checkpoint}/arrivals")).persist()
         try:
             envelopes.envelope_failures(classified).write.mode("overwrite").parquet(
                 f"{quarantine}/batch={batch_id:012d}"
@@ -85,8 +86,7 @@ def start_result_sink(
             classified.unpersist()
 
     return (
-        once_per_message(changelog)
-        .writeStream.foreachBatch(apply)
+        changelog.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()

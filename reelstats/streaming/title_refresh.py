@@ -20,7 +20,8 @@ from reelstats.functions.calendar import month_start
 from reelstats.operators.monthly import shape_monthly
 from reelstats.operators.titles import titles_as_of
 from reelstats.sinks.serving import ServingTable
-from reelstats.streaming.common import consume, once_per_message, trigger_options
+from reelstats.streaming.arrivals import new_messages
+from reelstats.streaming.common import trigger_options
 from reelstats.streaming.lanes import store_batch
 
 TITLE = "title"
@@ -86,8 +87,8 @@ def start_title_refresh(events: DataFrame, table: ServingTable, state: str, chec
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.applied((checkpoint, batch_id)):
-            return consume(batch)
-        batch = batch.persist()
+            return
+        batch = new_messages(batch, batch_id, f"{checkpoint}/arrivals", "kind", "seq").persist()
         try:
             batch.filter(F.col("kind") == TITLE).select("movie_id", "ingest_ts", "seq", "title").write.mode(
                 "overwrite"
@@ -120,8 +121,7 @@ def start_title_refresh(events: DataFrame, table: ServingTable, state: str, chec
             batch.unpersist()
 
     return (
-        once_per_message(events, "kind", "seq")
-        .writeStream.foreachBatch(apply)
+        events.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()
