@@ -28,6 +28,7 @@ from reelstats.operators.monthly import shape_monthly
 from reelstats.sinks.serving import ServingTable
 from reelstats.streaming.arrivals import new_messages
 from reelstats.streaming.common import consume, trigger_options
+from reelstats.streaming.totals import RunningTotals
 
 #: Marks the rows that stand for a voter's first vote on a movie in a month.
 FIRST_VOTE = "first_vote"
@@ -54,17 +55,14 @@ def with_first_votes(messages: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def monthly_increments(votes: DataFrame, first_votes: DataFrame) -> DataFrame:
-    """What a micro-batch adds to the totals of each movie and month."""
-    key = ["movie_id", month_start("vote_date").alias("month")]
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    per_vote = votes.filter(F.col("rating").isNotNull()).select(*key, one.alias("votes"), F.col("rating").cast("long").alias("points"), zero.alias("voters"))
-    per_voter = first_votes.select(*key, zero.alias("votes"), zero.alias("points"), one.alias("voters"))
-    return _summed(per_vote.unionByName(per_voter), "votes", "points", "voters")
+    """Rows that a micro-batch adds to the totals of movies and months."""
 
+    def rows(of: DataFrame, votes, points, voters) -> DataFrame:
+        sums = {"vote_count": votes, "rating_sum": points, "unique_voter_count": voters}
+        return of.select("movie_id", month_start("vote_date").alias("month"), *[c.cast("long").alias(name) for name, c in sums.items()])
 
-def _summed(rows: DataFrame, votes: str, points: str, voters: str) -> DataFrame:
-    return rows.groupBy("movie_id", "month").agg(
-        F.sum(votes).alias("vote_count"), F.sum(points).alias("rating_sum"), F.sum(voters).alias("unique_voter_count"))
+    zero, one = F.lit(0), F.lit(1)
+    return rows(votes.filter(F.col("rating").isNotNull()), one, F.col("rating"), zero).unionByName(rows(first_votes, zero, zero, one))
 
 
 def write_changelog(rows: DataFrame, changelog: str, batch_id: int) -> None:
@@ -92,28 +90,20 @@ def monthly_updates(
     legacy_label: bool = False,
 ) -> Callable[[DataFrame, DataFrame, int], None]:
     """A function of ``(new votes, first votes, batch id)`` that brings totals and serving table up to date."""
-    totals = ServingTable(spark, f"{checkpoint}/totals", ["movie_id", "month"], TOTALS)
+    totals = RunningTotals(spark, f"{checkpoint}/totals", ["movie_id", "month"], TOTALS)
 
     def apply(votes: DataFrame, first_votes: DataFrame, batch_id: int) -> None:
         source = (checkpoint, batch_id)
         if table.applied(source):
             return
-        added = monthly_increments(votes, first_votes).persist()
-        changed = added.select("movie_id", "month")
+        sums = totals.add(monthly_increments(votes, first_votes), source)
+        rows = shape_monthly(sums.join(catalogue().select("movie_id", "title"), "movie_id"), legacy_label).persist()
         try:
-            if not totals.applied(source):
-                known = totals.read().join(changed, ["movie_id", "month"], "left_semi")
-                totals.upsert(_summed(known.unionByName(added), *TOTALS.fieldNames()[2:]), source)
-            sums = totals.read().join(changed, ["movie_id", "month"], "left_semi")
-            rows = shape_monthly(sums.join(catalogue().select("movie_id", "title"), "movie_id"), legacy_label).persist()
-            try:
-                if changelog:
-                    write_changelog(rows, changelog, batch_id)
-                table.upsert(rows, source)
-            finally:
-                rows.unpersist()
+            if changelog:
+                write_changelog(rows, changelog, batch_id)
+            table.upsert(rows, source)
         finally:
-            added.unpersist()
+            rows.unpersist()
 
     return apply
 
