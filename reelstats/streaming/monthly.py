@@ -54,12 +54,12 @@ def with_first_votes(messages: DataFrame, votes: DataFrame) -> DataFrame:
     return messages.withColumn(FIRST_VOTE, F.lit(False)).unionByName(first.withColumn(FIRST_VOTE, F.lit(True)), allowMissingColumns=True)
 
 
-def monthly_increments(votes: DataFrame, first_votes: DataFrame) -> DataFrame:
-    """Rows that a micro-batch adds to the totals of movies and months."""
+def monthly_increments(votes: DataFrame, first_votes: DataFrame, *others: str) -> DataFrame:
+    """Rows that a micro-batch adds to the totals of movies and months, with the columns ``others`` as they are."""
 
     def rows(of: DataFrame, votes, points, voters) -> DataFrame:
         sums = {"vote_count": votes, "rating_sum": points, "unique_voter_count": voters}
-        return of.select("movie_id", month_start("vote_date").alias("month"), *[c.cast("long").alias(name) for name, c in sums.items()])
+        return of.select("movie_id", month_start("vote_date").alias("month"), *[c.cast("long").alias(name) for name, c in sums.items()], *others)
 
     zero, one = F.lit(0), F.lit(1)
     return rows(votes.filter(F.col("rating").isNotNull()), one, F.col("rating"), zero).unionByName(rows(first_votes, zero, zero, one))

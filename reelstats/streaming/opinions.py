@@ -68,9 +68,13 @@ def start_latest_opinions(
         source = (checkpoint, batch_id)
         if table.applied(source):
             return consume(batch)
-        sums = totals.add(batch, source)
-        titles = catalogue().select(F.col("movie_id").cast("long").alias("movie_id"), "title")
-        table.upsert(sums.join(titles, "movie_id").withColumn("rating_average", F.col("rating_sum") / F.col("voter_count")), source)
+        batch = batch.persist()
+        try:
+            titles = catalogue().select(F.col("movie_id").cast("long").alias("movie_id"), "title")
+            scores = totals.add(batch, source).join(titles, "movie_id")
+            table.upsert(scores.withColumn("rating_average", F.col("rating_sum") / F.col("voter_count")), source)
+        finally:
+            batch.unpersist()
 
     return (
         opinion_changes(votes).writeStream.outputMode("append").foreachBatch(apply)

@@ -2,9 +2,8 @@
 
 Votes and title changes travel as one stream in arrival order (``kind`` is
 'title' or 'vote'; at the same instant a title change applies first).  Each
-micro-batch stores its title changes and its per-(movie, month, user) vote
-increments under its batch id, then recomputes the movie-months it touched
-from everything stored so far and titles each one with the latest change that
+micro-batch stores its title changes, adds its votes to running totals, and
+titles the movie-months that it changed with the latest change that
 arrived no later than the key's last vote.  A title arriving after a key's
 last vote reaches that key only when the key is updated again.
 """
@@ -16,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstats.functions.calendar import month_start
 from reelstats.operators.monthly import shape_monthly
 from reelstats.operators.titles import titles_as_of
 from reelstats.sinks.serving import ServingTable
 from reelstats.streaming.arrivals import new_messages
-from reelstats.streaming.common import trigger_options
-from reelstats.streaming.lanes import store_batch
+from reelstats.streaming.common import consume, trigger_options
+from reelstats.streaming.monthly import FIRST_VOTE, TOTALS, monthly_increments, with_first_votes
+from reelstats.streaming.totals import RunningTotals
 
 TITLE = "title"
 VOTE = "vote"
@@ -42,26 +41,17 @@ EVENTS = T.StructType(
 )
 
 
-STORED = {
-    "titles": T.StructType(
-        [
-            T.StructField("movie_id", T.IntegerType()),
-            T.StructField("ingest_ts", T.TimestampType()),
-            T.StructField("seq", T.LongType()),
-            T.StructField("title", T.StringType()),
-        ]
-    ),
-    "votes": T.StructType(
-        [
-            T.StructField("movie_id", T.IntegerType()),
-            T.StructField("month", T.DateType()),
-            T.StructField("user_id", T.IntegerType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("s", T.LongType()),
-            T.StructField("last_ts", T.TimestampType()),
-        ]
-    ),
-}
+STORED_TITLES = T.StructType(
+    [
+        T.StructField("movie_id", T.IntegerType()),
+        T.StructField("ingest_ts", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+#: Monthly totals with the arrival of the last vote.
+DATED_TOTALS = T.StructType([*TOTALS.fields, T.StructField("ingest_ts", T.TimestampType())])
 
 
 def as_events(votes: DataFrame, title_changes: DataFrame) -> DataFrame:
@@ -77,51 +67,31 @@ def as_events(votes: DataFrame, title_changes: DataFrame) -> DataFrame:
     return t.unionByName(v)
 
 
-def start_title_refresh(events: DataFrame, table: ServingTable, state: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+def start_title_refresh(events: DataFrame, table: ServingTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Upsert the movie-months that each micro-batch of ``events`` changes, titled as of their last vote."""
     spark = events.sparkSession
-
-    def titles(batch_id: int) -> DataFrame:
-        schema = T.StructType([*STORED["titles"].fields, T.StructField("batch", T.LongType())])
-        return spark.read.schema(schema).parquet(f"{state}/titles").filter(F.col("batch") <= batch_id).drop("batch")
+    totals = RunningTotals(spark, f"{checkpoint}/totals", ["movie_id", "month"], DATED_TOTALS)
+    stored = f"{checkpoint}/titles"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.applied((checkpoint, batch_id)):
-            return
-        batch = new_messages(batch, batch_id, f"{checkpoint}/arrivals", "kind", "seq").persist()
+        source = (checkpoint, batch_id)
+        if table.applied(source):
+            return consume(batch)
+        batch = batch.persist()
+        new = new_messages(batch.filter(f"NOT {FIRST_VOTE}"), batch_id, f"{checkpoint}/arrivals", "kind", "seq").persist()
         try:
-            batch.filter(F.col("kind") == TITLE).select("movie_id", "ingest_ts", "seq", "title").write.mode(
-                "overwrite"
-            ).parquet(f"{state}/titles/batch={batch_id:012d}")
-            increments = (
-                batch.filter((F.col("kind") == VOTE) & F.col("rating").isNotNull())
-                .groupBy("movie_id", month_start("vote_date").alias("month"), "user_id")
-                .agg(
-                    F.count("*").alias("n"),
-                    F.sum("rating").cast("long").alias("s"),
-                    F.max("ingest_ts").alias("last_ts"),
-                )
-            )
-            seen = store_batch(increments, f"{state}/votes", batch_id, "month", STORED["votes"])
-            touched = increments.select("movie_id", "month").distinct()
-            per_user = (
-                seen.join(touched, ["movie_id", "month"], "left_semi")
-                .groupBy("movie_id", "month", "user_id")
-                .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("last_ts").alias("last_ts"))
-            )
-            totals = per_user.groupBy("movie_id", "month").agg(
-                F.sum("n").alias("vote_count"),
-                F.sum("s").alias("rating_sum"),
-                F.count("*").alias("unique_voter_count"),
-                F.max("last_ts").alias("last_ts"),
-            )
-            rows = shape_monthly(titles_as_of(totals, titles(batch_id), "last_ts"))
-            table.upsert(rows, (checkpoint, batch_id))
+            changes = new.filter(F.col("kind") == TITLE).select("movie_id", "ingest_ts", "seq", "title")
+            changes.write.mode("overwrite").parquet(f"{stored}/batch={batch_id:012d}")
+            titles = spark.read.schema(STORED_TITLES).parquet(stored).filter(F.col("batch") <= batch_id).drop("batch")
+            sums = totals.add(monthly_increments(new.filter(F.col("kind") == VOTE), batch.filter(FIRST_VOTE), "ingest_ts"), source)
+            table.upsert(shape_monthly(titles_as_of(sums.withColumnRenamed("ingest_ts", "last_ts"), titles, "last_ts")), source)
         finally:
+            new.unpersist()
             batch.unpersist()
 
     return (
-        events.writeStream.foreachBatch(apply)
+        with_first_votes(events, events.filter(F.col("kind") == VOTE))
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()
