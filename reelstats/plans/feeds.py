@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstats.operators import export, monthly, serving, windows
 from reelstats.operators.health import feed_health
 from reelstats.operators.titles import latest_titles
+from reelstats.sinks import database
 from reelstats.sources import csv_lines, envelopes, json_votes
 from reelstats.sources.tables import (
     RATINGS_SNAPSHOT,
@@ -101,6 +102,12 @@ def serving_upsert_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.upsert_popular(_results(spark, data_dir))
 
 
+def serving_database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of both relational serving tables after all result messages; ``database.write_rows`` upserts them."""
+    fitting = database.with_misfit(_results(spark, data_dir)).filter("misfit IS NULL")
+    return database.database_rows(fitting)
+
+
 def serving_merge_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly serving table with the newer monthly messages merged in."""
     return serving.merge_monthly_snapshot(read_table(spark, data_dir, RATINGS_SNAPSHOT), _results(spark, data_dir))

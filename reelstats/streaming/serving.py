@@ -10,12 +10,15 @@ never overwrite a newer value, and a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators import serving
+from reelstats.sinks import database
 from reelstats.sinks.serving import ServingTable, Source, newer_rows
 from reelstats.sources import envelopes
 from reelstats.streaming.arrivals import new_messages
@@ -91,3 +94,39 @@ def start_result_sink(
         .trigger(**trigger_options(trigger))
         .start()
     )
+
+
+def start_database_sink(
+    changelog: DataFrame, write: Callable[[DataFrame], None], store: str, quarantine: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Upsert both topics into relational tables through ``write`` (``database.write_rows`` with a connection).
+
+    ``store`` keeps the arrival of each row's message, since the database does not: only rows that are newer are
+    written.  A micro-batch that stopped halfway writes its rows again, which changes nothing.  Messages that cannot be
+    parsed or do not fit go to ``quarantine`` with ``reason`` or the field at fault.
+    """
+    keys = ["topic", *serving.MONTHLY_KEY_COLUMNS, *serving.POPULAR_KEY_COLUMNS[1:]]
+    fields = {f.name: f for f in [T.StructField("topic", T.StringType()), *MONTHLY_ROWS.fields, *POPULAR_ROWS.fields]}
+    table = ServingTable(changelog.sparkSession, store, keys, T.StructType(list(fields.values())))
+    order = [f.name for f in ORDER]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if table.applied((checkpoint, batch_id)):
+            return
+        classified = envelopes.classify_envelopes(new_messages(batch, batch_id, f"{checkpoint}/arrivals")).persist()
+        try:
+            judged = database.with_misfit(envelopes.envelope_rows(classified))
+            refused = judged.filter("misfit IS NOT NULL").select("seq", "topic", F.concat(F.lit("does_not_fit:"), "misfit").alias("reason"))
+            envelopes.envelope_failures(classified).unionByName(refused).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:012d}")
+            filled = {c: F.coalesce(c, F.lit("")) for c in ("year_month", "window_start", "window_end")}
+            fitting = judged.filter("misfit IS NULL").withColumns(filled).select(*fields)
+            newer = newer_rows(table.read(), fitting, table.key_columns, order).persist()
+            try:
+                write(database.database_rows(newer))
+                table.upsert(newer, (checkpoint, batch_id))
+            finally:
+                newer.unpersist()
+        finally:
+            classified.unpersist()
+
+    return changelog.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start()

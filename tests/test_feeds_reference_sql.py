@@ -18,6 +18,7 @@ FEED_QUERIES = [
     "serving_upsert_popular",
     "serving_merge_snapshot",
     "serving_reconcile",
+    "serving_database_upsert",
     "csv_export",
     "lines_to_monthly_ratings",
 ]
