@@ -10,12 +10,15 @@ like two pages that link both ways.  Everything is DataFrame functions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.storage import stored
 
+#: Rounds between two stored states of the propagation, and the summed change over them at which it has settled.
+STORED_ROUNDS, SETTLED = 4, 1e-6
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -68,10 +71,19 @@ def host_links(pages: DataFrame) -> DataFrame:
     return both.filter("source != target AND source != '' AND target != ''").groupBy("source", "target").agg(F.sum("count").alias("weight"))
 
 
-def host_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 12) -> DataFrame:
+def _settled(before: DataFrame, now: DataFrame) -> bool:
+    """Whether both states have the same hosts and nearly the same values."""
+    both = before.select("kind", "host", -F.col("value"), F.lit(0)).union(now.select("kind", "host", "value", F.lit(1))).toDF("kind", "host", "value", "now")
+    changes = both.groupBy("kind", "host").agg(F.abs(F.sum("value")).alias("change"), (F.min("now") == 1).alias("new"))
+    change, new = changes.agg(F.coalesce(F.sum("change"), F.lit(0.0)), F.count_if("new")).first()
+    return new == 0 and change <= SETTLED
+
+
+def host_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int | None = None) -> DataFrame:
     """``(host, trust, distrust)`` from ``seeds(host, trust, distrust)``, whose weights are scaled to sum to 1.
 
-    Hosts that nothing reaches are missing.
+    Values move until they settle and no new host is reached, or for exactly ``rounds`` rounds.  Hosts that nothing
+    reaches are missing.
     """
     ways = links.select(F.lit("trust").alias("kind"), "source", "target", "weight").union(
         links.select(F.lit("distrust"), "target", "source", "weight"))
@@ -80,12 +92,17 @@ def host_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")).filter("seed > 0")
     totals = start.groupBy("kind").agg(F.sum("seed").alias("total"))
     start = stored(start.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("value")), "trust-seeds")
-    rank = start
-    for done in range(1, rounds + 1):
+    rank = before = start
+    for done in count(1):
         moved = steps.join(rank.withColumnRenamed("host", "source"), ["kind", "source"]).select("kind", F.col("target").alias("host"), (F.col("share") * F.col("value")).alias("value"))
         rank = moved.union(start.select("kind", "host", (1 - damping) * F.col("value"))).groupBy("kind", "host").agg(F.sum("value").alias("value"))
-        if done % 4 == 0:
+        if done == rounds:
+            break
+        if done % STORED_ROUNDS == 0:
             rank = stored(rank, "trust")
+            if rounds is None and _settled(before, rank):
+                break
+            before = rank
     value = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0)).alias(kind)
     return rank.groupBy("host").agg(value("trust"), value("distrust"))
 
@@ -99,8 +116,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, margin: float
     """
     host, path = url_parts(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
-    count = lambda verdict: F.count_if(F.col("fit.verdict") == verdict).cast("double")
-    seeds = judged.filter("host != ''").groupBy("host").agg(count("allow").alias("trust"), count("block").alias("distrust"))
+    judged_as = lambda verdict: F.count_if(F.col("fit.verdict") == verdict).cast("double")
+    seeds = judged.filter("host != ''").groupBy("host").agg(judged_as("allow").alias("trust"), judged_as("block").alias("distrust"))
     scores = stored(host_trust(host_links(pages), seeds), "host-trust")
     blocked = F.coalesce(F.col("distrust") - F.col("trust") > margin, F.lit(False))
     return judged.join(scores, "host", "left").select(

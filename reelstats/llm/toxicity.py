@@ -23,7 +23,9 @@ WIDTH = 8
 WINDOW_WORDS = 2
 #: Bounds of the labelled sample that the model is fitted on, on the driver.
 SAMPLE_PER_CLASS = 800
-SAMPLE_TEXT_BYTES = 20_000
+SAMPLE_TEXT_CHARS = 20_000
+#: A longer text of the sample is represented by so many pieces, spread evenly over all of it.
+SAMPLE_PIECES = 40
 #: Score from which a document counts as toxic.
 CUT_SCORE = 0.7
 
@@ -180,11 +182,18 @@ def fit(texts: list[bytes], toxic: list[int], rounds: int = 3, seed: int = 7) ->
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int = SAMPLE_PER_CLASS) -> pd.DataFrame:
-    """At most ``per_class`` texts per label value, picked by a hash of their id: the only rows that reach the driver."""
+    """At most ``per_class`` texts per label value, picked by a hash of their id: the only rows that reach the driver.
+
+    Of texts beyond ``SAMPLE_TEXT_CHARS`` the sample has ``SAMPLE_PIECES`` pieces with that length in all.
+    """
     known = labels.filter(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     picked = [known.filter(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for v in (0, 1)]
     sample = F.broadcast(picked[0].union(picked[1]))  # at most 2 * per_class rows
-    texts = docs.select("doc_id", "text").filter(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
+    size = SAMPLE_TEXT_CHARS // SAMPLE_PIECES
+    pieces = F.expr(f"array_join(transform(sequence(0, {SAMPLE_PIECES - 1}), i -> "
+                    f"substring(text, cast(i * (length(text) - {size}) / {SAMPLE_PIECES - 1} AS int) + 1, {size})), ' ')")
+    text = F.when(F.length("text") > SAMPLE_TEXT_CHARS, pieces).otherwise(F.coalesce("text", F.lit("")))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi").select("doc_id", text.alias("text"))
     return texts.join(sample, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
 
 

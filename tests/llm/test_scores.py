@@ -41,6 +41,20 @@ def test_toxicity_of_odd_rows(spark):
     assert toxicity.fit([], []).score(b"any") == toxicity.fit([b"a"], [0]).score(b"b")
 
 
+def test_learns_from_long_texts_alone(spark):
+    """Every labelled text is longer than the sample takes whole; made-up insults stand all over the toxic ones."""
+    texts = []
+    for i in range(24):
+        words = _prose(i, 5_000)
+        if i % 2:
+            words[::4] = ["grubwump"] * len(words[::4])
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    model = toxicity.train(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 AS int) AS toxic"))
+    assert min(map(len, texts)) > toxicity.SAMPLE_TEXT_CHARS
+    assert model.score(" ".join(_prose(99)).encode()) < 0.5 < model.score(b"the grubwump and the grubwump")
+
+
 def test_held_out_toxicity(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
     rows = toxicity_scores(spark, d).filter("held_out").join(spark.read.parquet(f"{d}/labels.parquet"), "doc_id").collect()

@@ -46,3 +46,11 @@ def test_default_rules_by_definition(spark, data_root):
         fits = [k for k in rules if f".{host}".endswith("." + k.partition("/")[0]) and path.startswith("/" + k.partition("/")[2])]
         best = max(fits, key=len, default=None)
         assert (r.host, r.path, r.rule) == (host, path, best) and (best is None or r.verdict == rules[best])
+
+
+def test_distrust_goes_the_whole_length_of_a_chain(spark):
+    """Twenty-five made-up hosts, each linking to the next; only the last one has a blocked page."""
+    hosts = [f"h{i}.test" for i in range(25)]
+    rows = [(i, f"http://{h}/", f'<a href="http://{n}/">' if n else None) for i, (h, n) in enumerate(zip(hosts, [*hosts[1:], None]))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.verdict for r in judge_urls(pages, (Rule("h24.test", "/", "block"),)).collect()} == {"block"}
