@@ -1,11 +1,12 @@
 """Licence notices in documents: fixed phrases, and an exact set-similarity join with templates.
 
 A text block matches a template if it holds at least a given share of the template's words.
-Blocks are the lines, and all runs of words as long as the longest template, so that a notice
-wrapped over several lines counts as well.  Words are ordered by how many lines of the corpus hold them, rarest first.  A block that
-reaches the threshold must hold one of a template's few rarest words (prefix filter), hold
-enough template words at all (length filter), and have enough of them left from the first
-common one on (positional filter).  Only blocks that pass are compared in full.
+Blocks are all runs of words about as long as the template, over line breaks too: a wrapped notice
+counts, and template words scattered over a long sentence do not.  Words are ordered by how many
+lines of the corpus hold them, rarest first.  A block that reaches the threshold must hold one of
+a template's few rarest words (prefix filter), hold enough template words at all (length filter),
+and have enough of them left from the first common one on (positional filter).  Only blocks that
+pass are compared in full.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,7 +44,8 @@ class TemplateIndex:
     """Templates by their rarest words, for a containment threshold."""
 
     def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], threshold: float):
-        self.longest = max((len(words_of(text.encode())) for text in templates.values()), default=0)
+        self.span = {label: int(len(words_of(text.encode())) / threshold) for label, text in templates.items()}
+        self.longest = max(self.span.values(), default=0)
         self.sets = {label: frozenset(words_of(text.encode())) for label, text in templates.items()}
         self.need = {label: math.ceil(threshold * len(words) - 1e-9) for label, words in self.sets.items()}
         vocabulary = sorted(set().union(*self.sets.values()), key=lambda w: (frequency.get(w, 0), w))
@@ -68,12 +69,16 @@ class TemplateIndex:
                         yield label, common / len(self.sets[label])
 
     def matches_in_runs(self, words: list[bytes]) -> Iterator[tuple[str, float]]:
-        """``matches`` of every run of ``longest`` words; only runs around a word of some prefix can have any."""
+        """Labels and shares of every run of ``span`` words that holds a template.
+
+        ``span`` is the template's length over the threshold.  Only runs around a word of some prefix can hold one.
+        """
         for at in (i for i, word in enumerate(words) if word in self.prefix):
-            first = max(0, at - self.longest + 1)
-            if any(self.matches(words[first : at + self.longest])):
-                for start in range(first, at + 1):
-                    yield from self.matches(words[start : start + self.longest])
+            for label, _ in self.matches(words[max(0, at - self.longest + 1) : at + self.longest]):
+                template, span = self.sets[label], self.span[label]
+                common = max(len(template.intersection(words[i : i + span])) for i in range(max(0, at - span + 1), at + 1))
+                if common >= self.need[label]:
+                    yield label, common / len(template)
 
 
 def _binary_text(docs: DataFrame) -> DataFrame:
@@ -114,19 +119,18 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thresh
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))], names=names)
 
     def scan(text: bytes) -> tuple:
-        folded = text.translate(_FOLD)
-        words = folded.split()
+        words = words_of(text)
         joined, starts, base = b" %s " % b" ".join(words), [], set()
         for phrase, label in sought:
-            at = joined.find(phrase)
+            at, counted, word = joined.find(phrase), 0, 0
             while at >= 0:
-                starts.append(joined.count(b" ", 0, at))
+                word, counted = word + joined.count(b" ", counted, at), at
+                starts.append(word)
                 base.add(label)
                 at = joined.find(phrase, at + 1)
         labels, score = set(base), float(bool(base))
         if not index.prefix.keys().isdisjoint(words):
-            in_lines = (found for line in folded.split(b"\n") for found in index.matches(line.split()))
-            for label, share in chain(in_lines, index.matches_in_runs(words)):
+            for label, share in index.matches_in_runs(words):
                 labels.add(label)
                 score = max(score, share)
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None),

@@ -38,5 +38,27 @@ def test_notices_wrapped_over_lines_are_found(spark):
     assert got == {0: ("bsd", 1), 1: ("mit", 1), 2: ("", 0)}
 
 
+def test_template_words_scattered_over_a_sentence_give_no_label(spark):
+    shop = "Shops licensed to sell wine under new rules sent a cc of their prices by post, from 4 euros in nc stores to 0 for members"
+    assert [(r.labels, r.score) for r in scan_licenses(documents(spark, [shop])).collect()] == [("", 0)]
+
+
+def test_runs_by_definition():
+    """Shares found in runs equal those of every run of each template's span."""
+    vocabulary = sorted({w for t in TEMPLATES.values() for w in words_of(t.encode())}) + [b"other"] * 9
+    index = TemplateIndex(TEMPLATES, {}, 0.5)
+    for i in range(60):
+        words = [vocabulary[(i * 7 + j * j * (i % 5 + 1)) % len(vocabulary)] for j in range(90)] + words_of(TEMPLATES["mit"].encode())[i % 9 :]
+        best = {label: max(len(t & set(words[at : at + index.span[label]])) for at in range(len(words))) for label, t in index.sets.items()}
+        want = {(label, n / len(index.sets[label])) for label, n in best.items() if n >= index.need[label]}
+        got = list(index.matches_in_runs(words))
+        assert {(label, max(s for name, s in got if name == label)) for label, _ in got} == want
+
+
+def test_many_phrases_in_one_text(spark):
+    row = scan_licenses(documents(spark, ["mit license " * 400_000])).first()
+    assert (row.n_base, row.first_word, row.last_word) == (400_000, 0, 799_998)
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
