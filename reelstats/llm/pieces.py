@@ -30,6 +30,8 @@ UNKNOWN, NONE = -1, -2
 WORDS_KEPT = 1_000_000
 PAIR_BITS = 22
 SEEN_BITS = 20
+#: Longer words are cut where no piece spans two neighbouring characters; text without spaces is one long word.
+LONG_WORD = 24
 #: Characters of text whose new words are encoded together.
 BATCH_CHARS = 10_000_000
 
@@ -87,6 +89,7 @@ class PieceModel:
         self.pair_apart = np.zeros(1 << PAIR_BITS, bool)
         self.reachable = np.zeros(len(self.pieces), bool)
         self.reachable[own] = self._merged(own, None)
+        self.neighbours = {p[i : i + 2] for p, real in zip(self.pieces, self.plain) if real for i in range(len(p) - 1)}
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """The piece of each hash, or ``NONE``."""
@@ -188,6 +191,11 @@ class PieceModel:
             at += 1 if piece == UNKNOWN else int(self.size[piece])
         return np.array(out, np.int32).tobytes()
 
+    def _parts(self, word: str) -> list[str]:
+        """``word`` cut between characters that stand side by side in no piece, so that no merge crosses a cut."""
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.neighbours]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text, as the model's own library gives them; none for an empty text."""
         if not hasattr(self, "sorted"):
@@ -195,11 +203,15 @@ class PieceModel:
         if len(self._words) > WORDS_KEPT:
             self._words.clear()
         split = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        unseen = {w for words in split for w in words if w not in self._words}
+        long = {w: self._parts(w) for w in unseen if len(w) > LONG_WORD}
         new = defaultdict(list)
-        for word in {w for words in split for w in words if w not in self._words}:
+        for word in (unseen - long.keys()).union(*long.values()) - self._words.keys():
             new[len(word)].append(word)
         for words in new.values():
             self._viterbi(words)
+        for word, parts in long.items():
+            self._words[word] = b"".join([self._words[p] for p in parts])
         return [np.frombuffer(b"".join([self._words[w] for w in words]), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
