@@ -5,7 +5,8 @@ placeholders.  Windows of template words are hashed and joined between documents
 benchmark.  Where windows line up, the values behind the placeholders are compared: a
 copied or re-parameterised question replaces each value by one other value throughout,
 while texts that only share a frame do not.  Windows are also hashed word for word, without
-regard to case, so that a copy is found whatever its words are taken for.
+regard to case, so that a copy is found whatever its words are taken for.  In scripts without
+spaces every character is a word.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from reelstats.llm.rows import matching, row_id, text_hash
 from reelstats.llm.storage import stored
 
 WINDOW_WORDS = 8
-SHORTEST_ITEM = 5
+#: Items of fewer words say too little for a template: they match word for word, as a whole sentence or line.
+SHORTEST_TEMPLATE = 5
 #: Size of the bit map of benchmark windows that every task gets: 2 MB, whatever the benchmark's size.
 FILTER_BITS = 24
 
@@ -38,49 +40,78 @@ _POWER = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(64)],
 _NUMBER, _NAME, _UNIT = np.uint64(11), np.uint64(13), np.uint64(17)
 
 
-def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Per word a hash of its folded letters, and the same with numbers, names and units as placeholders."""
+def _unspaced(raw: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes that begin a word beside a character of a script without spaces, and bytes of such scripts' punctuation.
+
+    Scripts: Thai, Lao, Burmese, Khmer, kana and Chinese characters.  ``letters`` loses the punctuation.
+    """
+    second, third = np.append(raw[1:], 0), np.append(raw[2:], (0, 0))
+    between = lambda low, high: (second >= low) & (second <= high)
+    marks = (raw == 0xE3) & (second == 0x80) | (raw == 0xEF) & (second == 0xBC) & ((third < 0x90) | (third > 0x99) & (third < 0xA1))
+    lead = ((raw >= 0xE3) & (raw <= 0xE9) | (raw == 0xE0) & between(0xB8, 0xBB) | (raw == 0xE1) & (between(0x80, 0x82) | between(0x9E, 0x9F))
+            | (raw == 0xF0) & between(0xA0, 0xBF)) & ~marks
+    at = np.flatnonzero(marks)
+    letters[at[:, None] + np.arange(3)] = 0
+    begins = lead.copy()
+    begins[np.flatnonzero(lead) + np.where(raw[lead] == 0xF0, 4, 3)] = True
+    return begins, marks
+
+
+def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word a hash of its folded letters, the same with placeholders, and whether it opens a sentence or line."""
     raw = np.frombuffer(b"\n" + text + b"\n\n", np.uint8)
-    letters = _WORD[raw]
-    starts = np.flatnonzero((letters[1:] != 0) & (letters[:-1] == 0)) + 1
+    letters, stop = _WORD[raw], _STOP[raw]
+    first = np.append(False, letters[:-1] == 0)
+    if not text.isascii():
+        begins, marks = _unspaced(raw, letters)
+        first, stop = np.append(False, letters[:-1] == 0) | begins, stop | marks
+    starts = np.flatnonzero(first & (letters != 0))
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
     offset = np.minimum(np.arange(len(raw)) - np.repeat(np.append(0, starts), np.diff(np.append([0, *starts], len(raw)))), 63)
     value = np.add.reduceat(letters * _POWER[offset], starts)
     other = np.add.reduceat(((letters != 0) & ~_DIGIT[raw]).astype(np.int32), starts)
-    stops = np.concatenate(([0], np.cumsum(_STOP[raw])))
+    stops = np.concatenate(([0], np.cumsum(stop)))
     opens = np.append(True, stops[starts[1:]] > stops[starts[:-1]])
     number = other == 0
     name = _UPPER[raw[starts]] & _LOWER[raw[starts + 1]] & ~opens
     unit = np.append(False, number[:-1]) & np.isin(value, _UNIT_HASHES)
-    return value, np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value)
+    return value, np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value), opens
 
 
 _UNIT_HASHES = np.zeros(0, np.uint64)
 _UNIT_HASHES = _word_hashes(" ".join(UNITS).encode())[0]
 
 
-def template_windows(text: bytes, size: int) -> tuple[np.ndarray, ...]:
+def _mixed(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` neighbours along the last axis."""
+    count = words.shape[-1] - size + 1
+    mixed = np.zeros((*words.shape[:-1], count), np.uint64)
+    for i in range(size):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[..., i : i + count]
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def template_windows(words: tuple[np.ndarray, ...], size: int) -> tuple[np.ndarray, ...]:
     """``(position, hash, framed, worded)`` of each window, and the hashes of all words behind placeholders.
 
     ``framed`` windows, in which at least half of the words are literal, come as templates.  Every
-    window with a placeholder also comes word for word (``worded``).
+    window with a placeholder also comes word for word (``worded``).  Windows of fewer than
+    ``SHORTEST_TEMPLATE`` words come word for word only, where they are a whole sentence or line.
     """
-    value, template = _word_hashes(text)
+    value, template, opens = words
     slots = np.where(template == value, np.uint64(0), value)
     count = len(value) - size + 1
     if count < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, bool), slots
+    if size < SHORTEST_TEMPLATE:
+        at = np.flatnonzero(opens[:count] & np.append(opens[1:], True)[size - 1 :])
+        return at, _mixed(value, size)[at], np.zeros(len(at), bool), np.ones(len(at), bool), slots
     literal = np.concatenate(([0], np.cumsum(template == value)))
     literal = literal[size:] - literal[:-size]
-    words = np.stack((template, value))
-    mixed = np.zeros((2, count), np.uint64)
-    for i in range(size):
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[:, i : i + count]
-    mixed ^= mixed >> np.uint64(32)
     framed = 2 * literal >= size
     form, at = np.nonzero(np.stack((framed, literal < size)))
-    return at, mixed[form, at], framed[at], form == 1, slots
+    return at, _mixed(np.stack((template, value)), size)[form, at], framed[at], form == 1, slots
 
 
 def _windows(texts: DataFrame, sizes: list[int] | None = None, known: np.ndarray | None = None) -> DataFrame:
@@ -95,8 +126,9 @@ def _windows(texts: DataFrame, sizes: list[int] | None = None, known: np.ndarray
         for batch in batches:
             for row, digest, text in zip(*(batch.column(i) for i in range(3))):
                 raw = text.as_py() or b""
-                for size in sizes or [min(WINDOW_WORDS, max(SHORTEST_ITEM, len(_word_hashes(raw)[0])))]:
-                    at, mixed, framed, worded, slots = template_windows(raw, size)
+                words = _word_hashes(raw)
+                for size in sizes or [min(WINDOW_WORDS, max(1, len(words[0])))]:
+                    at, mixed, framed, worded, slots = template_windows(words, size)
                     if known is not None:
                         place = mixed >> np.uint64(64 - FILTER_BITS)
                         hit = (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -130,14 +162,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
     alignments whose placeholders are consistent: each value of the item stands for one value of
     the document and the other way round.  It is the share of all windows or, if larger, of those
     that have a template.  ``changed`` tells a re-parameterised copy from a literal one.
-    ``row_id`` is the ``doc_id`` (see ``rows.row_id`` for null ones).  Items of fewer than
-    ``SHORTEST_ITEM`` words and null or empty texts on either side never match; items shorter
-    than a window match as a whole.  Repeated rows give one result row.
+    ``row_id`` is the ``doc_id`` (see ``rows.row_id`` for null ones).  Null or empty texts on either
+    side never match; items shorter than a window match as a whole, and those of fewer than
+    ``SHORTEST_TEMPLATE`` words only where they are a whole sentence or line.  Repeated rows give
+    one result row.
     """
     texts = benchmark.filter("item_id IS NOT NULL").select(
         F.col("item_id").cast("long").alias("row_id"), text_hash().alias("text_hash"), F.col("text").cast("binary"))
     items = stored(_windows(texts.dropDuplicates(["row_id", "text_hash"])), "benchmark-windows")
-    sizes = [r.size for r in items.select("size").distinct().collect()]  # at most WINDOW_WORDS - SHORTEST_ITEM + 1
+    sizes = [r.size for r in items.select("size").distinct().collect()]  # at most WINDOW_WORDS
     hits = _windows(docs.select(row_id().alias("row_id"), text_hash().alias("text_hash"), F.col("text").cast("binary")),
                     sizes or [WINDOW_WORDS], _bit_map(items))
     wanted = items.select(F.col("row_id").alias("item_id"), F.col("text_hash").alias("item_hash"), "size", "window",

@@ -41,3 +41,18 @@ def test_changed_numbers_count_among_the_windows_with_a_template(spark):
     docs = documents(spark, [item.replace("17", "71").replace("16", "61").replace("15", "51").replace("10", "99").replace("7 8", "70 80")])
     found = find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert [(r.row_id, r.changed) for r in found] == [(0, True)]
+
+
+def test_questions_without_spaces_are_found(spark):
+    """A Chinese and a Thai question (both made up): exact copies, one with another number, and texts that share a few characters."""
+    chinese, thai = "小明有3个苹果，又买了12个，他现在一共有多少个苹果？", "รถไฟออกจากสถานีเวลาเก้าโมงและถึงปลายทางเมื่อใด"
+    texts = [f"前面的文字没有关系。{chinese}后面也没有关系。", f"前面的文字{chinese.replace('12', '45')}", f"ก่อนหน้า{thai}ต่อมา", "小明有一个朋友，他现在很高兴。", "English only"]
+    items = spark.createDataFrame([(1, chinese), (2, thai)], "item_id long, text string")
+    found = {(r.row_id, r.item_id): r.changed for r in find_contamination(documents(spark, texts), items).collect()}
+    assert found == {(0, 1): False, (1, 1): True, (2, 2): False}
+
+
+def test_items_of_few_words_match_as_whole_sentences(spark):
+    texts = ["Easy. WHAT is 3 + 5? Eight", "what is 3 + 5", "What is 3 + 6?", "So what is 3 + 5 then?", "多少？", "有多少人"]
+    items = spark.createDataFrame([(1, "What is 3 + 5?"), (2, "多少？"), (3, "?")], "item_id long, text string")
+    assert {(r.row_id, r.item_id) for r in find_contamination(documents(spark, texts), items).collect()} == {(0, 1), (1, 1), (4, 2)}
