@@ -3,12 +3,15 @@
 E-mail and IP addresses, card and phone numbers are found by pattern.  Removing them may not
 be enough: a name that always shares a document with the same address still reveals it.
 Corpus counts estimate how much of an entity's information a term carries, as pointwise
-mutual information over the entity's own information; terms above a threshold are marked
-wherever they stand in a document that holds the entity.  Everything is DataFrame functions.
+mutual information over the entity's own information.  Rare words meet by chance, so the counts
+must also make sure that the term's documents tend to hold the entity.  Terms above both
+thresholds are marked wherever they stand in a document that holds the entity.  Everything is
+DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,24 +31,27 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-#: A term stands between white space or punctuation, so that the edge of the searched context never cuts one.
-TERM = r"(?<=\s)\p{L}{3,}(?=[\s.,;:!?])"
 #: A whole word, anywhere in a text.
 _EDGE = r"[\p{L}\p{M}\p{N}_]"
 WORD = rf"(?<!{_EDGE})\p{{L}}{{3,}}+(?!{_EDGE})"
 #: Words on each side of a term that tell one mention of it from another.
 NEIGHBOURS = 3
+#: Array elements that are worked on together; folding a long array at once would copy the result for each element.
+BLOCK = 256
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    """``min_contexts``: different surroundings in which a term must share a document with an entity, or stand within
-    ``reach`` code points of it; ``max_share``: share of the entity's information that a term may carry."""
+    """``max_share``: share of the entity's information that a term may carry.
 
-    reach: int = 40
-    min_contexts: int = 2
+    ``min_contexts``: different texts in which a term must share a document with an entity;
+    ``min_certainty``: share of the term's texts that must hold the entity, at the lower end of two standard errors.
+    """
+
+    min_contexts: int = 3
     max_share: float = 0.5
+    min_certainty: float = 0.35
 
 
 def _digits(value: Column) -> Column:
@@ -69,23 +75,43 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once although ``use`` may name it inside other lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` cut into arrays of up to ``BLOCK`` elements."""
+    last = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK)), lambda i: F.slice(items, i + 1, F.lit(BLOCK)))
+
+
 def matches(text: Column, pattern: str | Column, kind: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as spans, from what lies between them.
 
     ``start`` and ``end`` count code points; matches are never empty.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
-                       lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    pairs = _with(found, lambda values: F.zip_with(
+        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values,
+        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))))
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    begin_all = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
+
+    def span(start: Column, end: Column, value: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"))
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + pair["gap"]
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span(start, end, pair["value"]))).alias("spans"))
 
-    return F.aggregate(pairs, begin, add, lambda done: done["spans"])
+    def place(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: span(s["start"] + done["at"], s["end"] + done["at"], s["value"]))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["blocks"], F.array(moved)).alias("blocks"))
+
+    inside = _with(pairs, lambda p: F.transform(_blocks(p), lambda block: F.aggregate(block, begin, add)))
+    return F.flatten(F.aggregate(inside, begin_all, place, lambda done: done["blocks"]))
 
 
 def base_spans(text: Column) -> Column:
@@ -94,78 +120,53 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*each))
 
 
-def _terms_beside(text: Column, span: Column, reach: int) -> Column:
-    """Terms within ``reach`` code points of ``span``, lower-cased, as spans of ``text``."""
-    kind = KINDS.index("term")
-    first = F.greatest(span["start"] - reach, F.lit(0))
-
-    def moved(from_: Column, part: Column) -> Column:
-        return F.transform(matches(part, TERM, kind), lambda t: F.struct(
-            (t["start"] + from_).alias("start"), t["kind"].alias("kind"), (t["end"] + from_).alias("end"), F.lower(t["value"]).alias("value")))
-
-    return F.concat(moved(first, F.substring(text, first + 1, span["start"] - first)),
-                    moved(span["end"], F.substring(text, span["end"] + 1, F.lit(reach))))
-
-
 def _entity(span: Column) -> Column:
     return F.xxhash64(span["kind"], F.lower(span["value"]))
 
 
-def _side_by_side(held: DataFrame) -> DataFrame:
-    """``(entity, term, near)``: in how many different surroundings a term stands beside an entity."""
-    return (
-        held.select("base", F.explode(F.arrays_zip("base", "beside")).alias("s"))
-        .select("base", _entity(F.col("s.base")).alias("entity"), F.xxhash64("s.beside.value").alias("context"), F.explode("s.beside").alias("span"))
-        .filter(~F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (F.col("span.start") < b["end"])))
-        .groupBy("entity", F.col("span.value").alias("term")).agg(F.approx_count_distinct("context").alias("near"))
-    )
-
-
-def _together(held: DataFrame, entities: DataFrame) -> DataFrame:
-    """``(entity, term, contexts, both)``: documents that hold an entity of ``entities`` and a term, wherever they stand.
-
-    A document counts with the surroundings of the term's first mention, so that copies of one text are one context.
-    """
+def _mentions(held: DataFrame) -> DataFrame:
+    """``(text_hash, widest, term, context)``: the words of each different text, with the surroundings of their first mention."""
     words = F.regexp_extract_all(F.lower(F.regexp_replace("text", PATTERNS["email"], " ")), F.lit(WORD), F.lit(0))
     around = lambda i: F.xxhash64(F.slice("words", F.greatest(i + 1 - NEIGHBOURS, F.lit(1)), F.lit(2 * NEIGHBOURS + 1)))
     mentions = F.transform("words", lambda w, i: F.struct(w.alias("term"), F.struct(i.alias("at"), around(i).alias("context")).alias("mention")))
-    holders = held.select("row_id", "text_hash", F.explode(F.transform("base", _entity)).alias("entity")).join(entities, "entity")
-    holders = holders.groupBy("text_hash").agg(F.collect_set("entity").alias("entities"), F.count_distinct("row_id").alias("copies"))
     return (
-        held.join(holders.select("text_hash"), "text_hash", "left_semi")
-        .select("text_hash", words.alias("words")).select("text_hash", F.explode(mentions).alias("m"))
-        .groupBy("text_hash", "m.term").agg(F.min("m.mention").alias("first"))
-        .join(holders, "text_hash")
-        .select(F.explode("entities").alias("entity"), "term", "first.context", "copies")
-        .groupBy("entity", "term", "context").agg(F.sum("copies").alias("both"))
-        .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("both").alias("both"))
+        held.select("text_hash", "widest", words.alias("words")).select("text_hash", "widest", F.explode(mentions).alias("m"))
+        .groupBy("text_hash", "widest", "m.term").agg(F.min("m.mention").alias("first"))
+        .select("text_hash", "widest", "term", "first.context")
     )
 
 
 def _revealing(held: DataFrame, docs: DataFrame, rule: Disclosure) -> DataFrame:
-    """``(entity, term)`` where the term carries more than ``max_share`` of the entity's information.
+    """``(entity, term)`` where the term carries more than ``max_share`` of the entity's information, and surely so.
 
     With N documents, n(t) and n(e) of them holding the term and the entity and n(t, e) holding
-    both, the share is log(N n(t,e) / (n(t) n(e))) / log(N / n(e)).
+    both, the share is log(N n(t,e) / (n(t) n(e))) / log(N / n(e)).  For certainty, copies of one
+    text are one context, and the lower Wilson bound of the contexts' share among the term's texts counts.
     """
-    near = _side_by_side(held).filter(F.col("near") >= rule.min_contexts)
+    holders = held.select("row_id", "text_hash", F.explode(F.transform("base", _entity)).alias("entity")).distinct()
     entities = (
-        held.select("row_id", "text_hash", F.explode(F.transform("base", _entity)).alias("entity"))
-        .groupBy("entity").agg(F.count_distinct("text_hash", "row_id").alias("with_entity"), F.count_distinct("text_hash").alias("texts"))
-    )
-    # an entity of fewer texts has too few contexts, unless a term stands beside it in enough places of one
-    judged = entities.filter(F.col("texts") >= rule.min_contexts).select("entity").union(near.select("entity")).distinct()
-    pairs = (
-        _together(held, judged).join(near, ["entity", "term"], "left")
-        .filter((F.col("contexts") >= rule.min_contexts) | F.col("near").isNotNull())
+        holders.groupBy("entity").agg(F.count("*").alias("with_entity"), F.count_distinct("text_hash").alias("texts"))
+        .filter(F.col("texts") >= rule.min_contexts)
     )
+    judged = stored(
+        holders.groupBy("text_hash", "entity").agg(F.count("*").alias("copies")).join(entities.drop("texts"), "entity"), "judged-entities")
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    terms = words.groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = words.groupBy("term").agg(F.count("*").alias("with_term")).filter(F.col("with_term") >= rule.min_contexts)
     total = F.lit(float(max(1, docs.count())))
     information = F.log(total / F.col("with_entity"))
     shared = F.log(total * F.col("both") / (F.col("with_term") * F.col("with_entity")))
+    tries = F.col("contexts") + F.greatest(F.col("with_term") - F.col("both"), F.lit(0))
+    hit = F.col("contexts") / tries
+    certainty = (hit + 2 / tries - 2 * F.sqrt(hit * (1 - hit) / tries + 1 / (tries * tries))) / (1 + 4 / tries)
+    # a term of many more documents than the entity cannot be certain; leaving it out early spares most pairs of a long text
+    rare_beside = lambda entity_count: F.col("with_term") * rule.min_certainty <= F.col(entity_count)
+    widest = judged.groupBy("text_hash").agg(F.max("with_entity").alias("widest"))
     return (
-        pairs.join(entities, "entity").join(terms, "term")
+        _mentions(held.join(widest, "text_hash")).join(terms, "term").filter(rare_beside("widest"))
+        .join(judged, "text_hash").filter(rare_beside("with_entity"))
+        .groupBy("entity", "term", "context", "with_entity", "with_term").agg(F.sum("copies").alias("both"))
+        .groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("contexts"), F.sum("both").alias("both"))
+        .filter((F.col("contexts") >= rule.min_contexts) & (certainty > rule.min_certainty))
         .filter((information > 0) & (shared > rule.max_share * information)).select("entity", "term")
     )
 
@@ -180,7 +181,6 @@ def find_personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> Data
     found = stored(
         docs.select("doc_id", row_id().alias("row_id"), text_hash().alias("text_hash"), text.alias("text"))
         .withColumn("base", base_spans(F.col("text")))
-        .withColumn("beside", F.transform("base", lambda s: _terms_beside(F.col("text"), s, rule.reach)))
         .withColumn("text", F.when(F.size("base") > 0, F.col("text"))),
         "personal-data",
     )
@@ -208,6 +208,43 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _merged(spans: Column) -> Column:
+    """Sorted ``spans`` with overlapping ones as one: the first, up to where the last of them ends."""
+    none = F.array().cast(f"array<{SPAN}>")
+    before = F.struct(F.lit(0).alias("start"), F.lit(0).alias("kind"), F.lit(0).alias("end"), F.lit("").alias("value"))
+    state = lambda open_, closed: F.struct(open_.alias("open"), closed.alias("closed"))
+
+    def add(done: Column, span: Column) -> Column:
+        last = done["open"]
+        wider = F.struct(last["start"].alias("start"), last["kind"].alias("kind"), F.greatest(last["end"], span["end"]).alias("end"), last["value"].alias("value"))
+        return F.when(span["start"] < last["end"], state(wider, done["closed"])).otherwise(state(span, F.concat(done["closed"], F.array(last))))
+
+    def add_block(done: Column, block: Column) -> Column:
+        return F.struct(F.aggregate(block, state(done["last"]["open"], none), add).alias("last"),
+                        F.concat(done["blocks"], F.array(done["last"]["closed"])).alias("blocks"))
+
+    begin = F.struct(state(before, none).alias("last"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
+    whole = lambda done: F.concat(F.flatten(done["blocks"]), done["last"]["closed"], F.array(done["last"]["open"]))
+    return F.filter(F.aggregate(_blocks(spans), begin, add_block, whole), lambda s: s["end"] > 0)
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with each of the ``spans``, which do not overlap, replaced by its kind in brackets."""
+    kinds = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
+    end_before = lambda items, i, first: F.when(i == 0, first).otherwise(F.get(items, i - 1)["end"])
+
+    def block_text(block: Column, start: Column) -> Column:
+        part = F.substring(text, start + 1, F.element_at(block, -1)["end"] - start)
+        return _with(part, lambda p: F.array_join(F.transform(block, lambda s, i: F.concat(
+            F.substring(p, end_before(block, i, start) - start + 1, s["start"] - end_before(block, i, start)), F.get(kinds, s["kind"]))), ""))
+
+    def whole(all_: Column) -> Column:
+        parts = F.transform(_blocks(all_), lambda block, i: block_text(block, end_before(all_, i * BLOCK, F.lit(0))))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(all_, -1)["end"] + 1, F.length(text)))
+
+    return _with(spans, whole)
+
+
 def sanitised(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets; ``n_chars`` follows where it exists.
 
@@ -216,22 +253,8 @@ def sanitised(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """
     found = find_personal_data(docs, rule).filter(F.size("spans") > 0).select("row_id", "text_hash", "spans").dropDuplicates(["row_id", "text_hash"])
     row, key, spans = (spare_name(docs, name) for name in ("row", "text_key", "marked"))
-    marked = docs.withColumns({row: row_id(), key: text_hash()})
-    joined = marked.join(found.toDF(row, key, spans), [row, key], "left")
-    empty = F.array().cast(f"array<{SPAN}>")
-
-    def merge(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        wider = F.struct(last["start"].alias("start"), last["kind"].alias("kind"), F.greatest(last["end"], span["end"]).alias("end"), last["value"].alias("value"))
-        return F.when((F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] > span["start"]),
-                      F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(wider))).otherwise(F.concat(done, F.array(span)))
-
-    joined = joined.withColumn(spans, F.aggregate(spans, empty, merge))
-    kinds = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    before = F.concat(F.array(F.lit(0)), F.slice(F.col(spans)["end"], F.lit(1), F.size(spans) - 1))
-    kept = F.zip_with(spans, before, lambda s, b: F.concat(F.substring(F.col("text"), b + 1, s["start"] - b), F.get(kinds, s["kind"])))
-    rest = F.substring(F.col("text"), F.element_at(spans, -1)["end"] + 1, F.length("text"))
-    cleaned = joined.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.concat(F.array_join(kept, ""), rest)))
+    joined = docs.withColumns({row: row_id(), key: text_hash()}).join(found.toDF(row, key, spans), [row, key], "left")
+    cleaned = joined.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(_masked(F.col("text"), _merged(F.col(spans)))))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return cleaned.drop(row, key, spans)
