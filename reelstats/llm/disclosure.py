@@ -37,7 +37,9 @@ WORD = rf"(?<!{_EDGE})\p{{L}}{{3,}}+(?!{_EDGE})"
 #: Words on each side of a term that tell one mention of it from another.
 NEIGHBOURS = 3
 #: Array elements that are worked on together; folding a long array at once would copy the result for each element.
-BLOCK = 256
+BLOCK = 64
+#: The same where each block also walks through the whole text.
+TEXT_BLOCK = 256
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -80,10 +82,15 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _blocks(items: Column) -> Column:
-    """``items`` cut into arrays of up to ``BLOCK`` elements."""
-    last = F.greatest(F.size(items) - 1, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK)), lambda i: F.slice(items, i + 1, F.lit(BLOCK)))
+def _blocks(items: Column, size: int = BLOCK) -> Column:
+    """``items`` cut into arrays of up to ``size`` elements; null for an empty array."""
+
+    def cut(all_: Column) -> Column:
+        block = lambda first: F.sequence(first, F.least(first + size, F.size(all_)) - 1)
+        firsts = F.sequence(F.lit(0), F.size(all_) - 1, F.lit(size))
+        return F.transform(firsts, lambda first: F.transform(block(first), lambda i: F.get(all_, i)))
+
+    return _with(items, lambda all_: F.when(F.size(all_) > 0, cut(all_)))
 
 
 def matches(text: Column, pattern: str | Column, kind: int = 0) -> Column:
@@ -96,7 +103,7 @@ def matches(text: Column, pattern: str | Column, kind: int = 0) -> Column:
         F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values,
         lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))))
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    begin_all = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
+    begin_all = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("before"))
 
     def span(start: Column, end: Column, value: Column) -> Column:
         return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"))
@@ -106,12 +113,16 @@ def matches(text: Column, pattern: str | Column, kind: int = 0) -> Column:
         end = start + F.length(pair["value"])
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span(start, end, pair["value"]))).alias("spans"))
 
-    def place(done: Column, block: Column) -> Column:
-        moved = F.transform(block["spans"], lambda s: span(s["start"] + done["at"], s["end"] + done["at"], s["value"]))
-        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["blocks"], F.array(moved)).alias("blocks"))
+    def add_length(done: Column, block: Column) -> Column:
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["before"], F.array(done["at"])).alias("before"))
+
+    def placed(blocks: Column) -> Column:
+        before = F.aggregate(blocks, begin_all, add_length, lambda done: done["before"])
+        return F.flatten(F.zip_with(blocks, before, lambda block, at: F.transform(
+            block["spans"], lambda s: span(s["start"] + at, s["end"] + at, s["value"]))))
 
-    inside = _with(pairs, lambda p: F.transform(_blocks(p), lambda block: F.aggregate(block, begin, add)))
-    return F.flatten(F.aggregate(inside, begin_all, place, lambda done: done["blocks"]))
+    inside = F.transform(_blocks(pairs), lambda block: F.aggregate(block, begin, add))
+    return F.coalesce(_with(inside, placed), F.array().cast(f"array<{SPAN}>"))
 
 
 def base_spans(text: Column) -> Column:
@@ -225,7 +236,7 @@ def _merged(spans: Column) -> Column:
 
     begin = F.struct(state(before, none).alias("last"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
     whole = lambda done: F.concat(F.flatten(done["blocks"]), done["last"]["closed"], F.array(done["last"]["open"]))
-    return F.filter(F.aggregate(_blocks(spans), begin, add_block, whole), lambda s: s["end"] > 0)
+    return F.filter(F.aggregate(_blocks(spans, TEXT_BLOCK), begin, add_block, whole), lambda s: s["end"] > 0)
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -239,7 +250,7 @@ def _masked(text: Column, spans: Column) -> Column:
             F.substring(p, end_before(block, i, start) - start + 1, s["start"] - end_before(block, i, start)), F.get(kinds, s["kind"]))), ""))
 
     def whole(all_: Column) -> Column:
-        parts = F.transform(_blocks(all_), lambda block, i: block_text(block, end_before(all_, i * BLOCK, F.lit(0))))
+        parts = F.transform(_blocks(all_, TEXT_BLOCK), lambda block, i: block_text(block, end_before(all_, i * TEXT_BLOCK, F.lit(0))))
         return F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(all_, -1)["end"] + 1, F.length(text)))
 
     return _with(spans, whole)
