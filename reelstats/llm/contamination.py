@@ -36,36 +36,38 @@ for _code in range(256):
         _WORD[_code] = ord(chr(_code).lower()) if _code < 128 else _code
 _UPPER, _LOWER, _DIGIT, _STOP = (np.isin(np.arange(256), np.frombuffer(s, np.uint8)) for s in (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b".!?:\n"))
+_LEAD = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])  # first bytes that _unspaced looks at
+_NOWHERE = np.zeros(0, np.int64)
 _POWER = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(64)], np.uint64)
 _NUMBER, _NAME, _UNIT = np.uint64(11), np.uint64(13), np.uint64(17)
 
 
-def _unspaced(raw: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes that begin a word beside a character of a script without spaces, and bytes of such scripts' punctuation.
+def _unspaced(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin at or after a character of a script without spaces, and where such scripts' punctuation stands.
 
-    Scripts: Thai, Lao, Burmese, Khmer, kana and Chinese characters.  ``letters`` loses the punctuation.
+    Scripts: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
     """
-    second, third = np.append(raw[1:], 0), np.append(raw[2:], (0, 0))
+    at = np.flatnonzero(_LEAD[raw])
+    first, second, third = raw[at], raw[at + 1], raw[np.minimum(at + 2, len(raw) - 1)]
     between = lambda low, high: (second >= low) & (second <= high)
-    marks = (raw == 0xE3) & (second == 0x80) | (raw == 0xEF) & (second == 0xBC) & ((third < 0x90) | (third > 0x99) & (third < 0xA1))
-    lead = ((raw >= 0xE3) & (raw <= 0xE9) | (raw == 0xE0) & between(0xB8, 0xBB) | (raw == 0xE1) & (between(0x80, 0x82) | between(0x9E, 0x9F))
-            | (raw == 0xF0) & between(0xA0, 0xBF)) & ~marks
-    at = np.flatnonzero(marks)
-    letters[at[:, None] + np.arange(3)] = 0
-    begins = lead.copy()
-    begins[np.flatnonzero(lead) + np.where(raw[lead] == 0xF0, 4, 3)] = True
-    return begins, marks
+    marks = (first == 0xE3) & (second == 0x80) | (first == 0xEF) & (second == 0xBC) & ((third < 0x90) | (third > 0x99) & (third < 0xA1))
+    alone = ((first >= 0xE3) & (first <= 0xE9) & ~marks | (first == 0xE0) & between(0xB8, 0xBB)
+             | (first == 0xE1) & (between(0x80, 0x82) | between(0x9E, 0x9F)) | (first == 0xF0) & between(0xA0, 0xBF))
+    after = np.minimum(at + np.where(first == 0xF0, 4, 3), len(raw) - 1)
+    return np.concatenate((at[alone], after[alone])), at[marks]
 
 
 def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per word a hash of its folded letters, the same with placeholders, and whether it opens a sentence or line."""
     raw = np.frombuffer(b"\n" + text + b"\n\n", np.uint8)
     letters, stop = _WORD[raw], _STOP[raw]
-    first = np.append(False, letters[:-1] == 0)
-    if not text.isascii():
-        begins, marks = _unspaced(raw, letters)
-        first, stop = np.append(False, letters[:-1] == 0) | begins, stop | marks
-    starts = np.flatnonzero(first & (letters != 0))
+    begins, marks = (_NOWHERE, _NOWHERE) if text.isascii() else _unspaced(raw)
+    if len(marks):
+        letters[np.minimum(marks[:, None] + np.arange(3), len(raw) - 1)] = 0
+        stop[marks] = True
+    first = letters[:-1] == 0
+    first[begins - 1] = True
+    starts = np.flatnonzero((letters[1:] != 0) & first) + 1
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
     offset = np.minimum(np.arange(len(raw)) - np.repeat(np.append(0, starts), np.diff(np.append([0, *starts], len(raw)))), 63)
