@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.calendar import legacy_year_month, month_start_millis, year_month
 from reelstats.operators import lanes, monthly, profiles, titles, windows
 from reelstats.operators.dedup import distinct_messages
+from reelstats.operators.retention import voter_retention as retention
 from reelstats.sources.tables import TITLE_CHANGES, VOTES, read_table
 
 
@@ -119,6 +120,11 @@ def voter_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.voter_monthly_activity(_votes(spark, data_dir))
 
 
+def voter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the voters who started in a month, how many vote in each later month."""
+    return retention(_votes(spark, data_dir))
+
+
 def repeat_voter_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie-months where a user voted twice or more: such users and the extra votes."""
     return profiles.repeat_voter_months(_votes(spark, data_dir))

@@ -8,14 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import export, monthly, serving, windows
+from reelstats.operators import erasure, export, monthly, serving, windows
+from reelstats.operators.catalogue import latest_offers, master_catalogue
 from reelstats.plans.jobs import MONTHLY_KEY, MONTHLY_SNAPSHOT_SCHEMA
 from reelstats.session import scratch_path
 from reelstats.sinks.serving import ServingTable
-from reelstats.sinks.tables import write_quarantine
+from reelstats.sinks.tables import read_by_month, write_by_month, write_quarantine
 from reelstats.sources import catalogue_files, csv_lines, envelopes
 from reelstats.sources.envelopes import MONTHLY_TOPIC, POPULAR_TOPIC
-from reelstats.sources.tables import RATINGS_SNAPSHOT, RESULT_CHANGELOG, TITLE_FILES, TITLE_LINES, VOTE_LINES, read_table
+from reelstats.sources.tables import RATINGS_SNAPSHOT, RESULT_CHANGELOG, TITLE_CHANGES, TITLE_FILES, TITLE_LINES, VOTE_LINES, read_table
 
 
 def catalogue_file_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -27,6 +28,22 @@ def catalogue_file_load(spark: SparkSession, data_dir: str, out_root: str | None
     return spark.read.parquet(f"{root}/catalogue")
 
 
+def catalogue_master(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """One catalogue from the typed title changes, the raw catalogue lines and the downloaded files: the newest title wins."""
+    root = out_root or scratch_path(spark, "catalogue-master")
+    lines = csv_lines.classify_title_lines(read_table(spark, data_dir, TITLE_LINES))
+    files = catalogue_files.classify_title_files(read_table(spark, data_dir, TITLE_FILES))
+    write_quarantine(csv_lines.title_rejects(lines), f"{root}/quarantine/title_lines")
+    write_quarantine(catalogue_files.title_file_rejects(files), f"{root}/quarantine/title_files")
+    order = ["ingest_ts", "seq"]
+    master_catalogue({
+        "title_changes": latest_offers(read_table(spark, data_dir, TITLE_CHANGES).filter("title <> ''"), order),
+        "title_lines": latest_offers(csv_lines.valid_titles(lines), order),
+        "title_files": catalogue_files.latest_file_titles(files),
+    }).write.mode("overwrite").parquet(f"{root}/catalogue")
+    return spark.read.parquet(f"{root}/catalogue")
+
+
 def lines_to_result_topics(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Monthly ratings and popular movies from the raw lines, as key and value messages in a folder per topic."""
     root = out_root or scratch_path(spark, "result-topics")
@@ -68,3 +85,31 @@ def serving_daily_upsert(spark: SparkSession, data_dir: str, out_root: str | Non
     table.upsert(serving.latest_per_key(written, MONTHLY_KEY, serving.MONTHLY_VALUE_COLUMNS, ["updated_at"]))
     write_quarantine(table.expired(), f"{root}/expired")
     return spark.read.schema(changes.schema).parquet(f"{root}/changes").select(*changes.columns)
+
+
+def erase_voters(
+    history: str, title_changes: DataFrame, requests: DataFrame, monthly_serving: ServingTable, popular_serving: ServingTable,
+    out_root: str, **popular_bounds: float,
+) -> DataFrame:
+    """Erase the voters in ``requests(user_id)`` from the stored votes and from both serving tables.
+
+    ``history`` is a month-partitioned table with one row per message.  What remains of it is written to
+    ``out_root/votes``, and only then are the serving tables corrected, so a run that stopped can be repeated.  Point
+    readers to the new history and remove the old one afterwards; this job removes no data that it did not write.
+    ``popular_bounds`` are those of ``windows.popular_movies``.  Returns the corrected movie-months; a run
+    over the new history finds none.
+    """
+    spark = title_changes.sparkSession
+    votes = read_by_month(spark, history)
+    erasure.monthly_corrections(votes, title_changes, requests, unique_messages=True).write.mode("overwrite").parquet(f"{out_root}/corrections")
+    corrections = spark.read.parquet(f"{out_root}/corrections")
+    write_by_month(erasure.without_voters(votes, requests), f"{out_root}/votes")
+    remaining = read_by_month(spark, f"{out_root}/votes")
+    left = remaining.join(requests.select("user_id").distinct(), "user_id", "left_semi").limit(1).count()
+    if left:
+        raise RuntimeError(f"erased voters are still in {out_root}/votes")
+    monthly_serving.upsert(corrections.filter("action = 'update'"), keys=corrections)
+    touched = corrections.select("movie_id").distinct()
+    popular = windows.popular_movies(remaining.join(touched, "movie_id", "left_semi"), title_changes, unique_messages=True, **popular_bounds)
+    popular_serving.upsert(popular, keys=popular_serving.read().join(touched, "movie_id", "left_semi"))
+    return corrections

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.catalogue import latest_offers
 from reelstats.sources.bulk_csv import LATIN_1, single_byte_table
 from reelstats.sources.csv_lines import classify_title_text
 
@@ -34,11 +35,14 @@ def classify_title_files(files: DataFrame, encoding: str = "windows-1250") -> Da
     return classify_title_text(lines).withColumn("reject_reason", reason).drop("_undefined")
 
 
+def latest_file_titles(classified: DataFrame) -> DataFrame:
+    """``movie_id, title, release_year, known_since``: each movie's latest valid line, by download, file and place in the file."""
+    return latest_offers(classified.filter(F.col("reject_reason").isNull()), ["received_ts", "file_id", "position"])
+
+
 def current_catalogue(classified: DataFrame) -> DataFrame:
-    """``movie_id, release_year, title`` of each movie's latest valid line: by download, file and place in the file."""
-    latest = classified.filter(F.col("reject_reason").isNull()).groupBy("movie_id").agg(
-        F.max_by(F.struct("release_year", "title"), F.struct("received_ts", "file_id", "position")).alias("latest"))
-    return latest.select("movie_id", "latest.release_year", "latest.title")
+    """``movie_id, release_year, title`` of each movie's latest valid line."""
+    return latest_file_titles(classified).select("movie_id", "release_year", "title")
 
 
 def title_file_rejects(classified: DataFrame) -> DataFrame:

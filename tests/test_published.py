@@ -99,3 +99,26 @@ def test_recommendations_match_brute_force(spark):
         best = sorted((-round(s, 6), m) for m, s in scores.items())[:10]
         want += [(user, rank, m, titles[m], -s) for rank, (s, m) in enumerate(best, 1)]
     assert sorted(map(tuple, learning.voter_recommendations(spark, d).collect())) == sorted(want) and want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_master_catalogue_takes_the_newest_offer(spark, folder):
+    d, root = sf_dir(folder), scratch_path(spark, "master-test")
+    offers = defaultdict(dict)
+    changes = spark.read.parquet(f"{d}/title_changes.parquet").filter("title <> ''")
+    for source, rows in (("title_changes", changes), ("title_lines", feeds.csv_ingest_titles(spark, d))):
+        for r in sorted(rows.collect(), key=lambda r: (r.ingest_ts, r.seq)):
+            offers[r.movie_id][source] = (r.ingest_ts, r.release_year, r.title)
+    files = sorted(spark.read.parquet(f"{d}/title_files.parquet").collect(), key=lambda f: (f.received_ts, f.file_id))
+    for f in files:
+        for movie, year, title in _catalogue([f]):
+            offers[movie]["title_files"] = (f.received_ts, year, title)
+    want = set()
+    for movie, found in offers.items():
+        newest = max(t for t, _, _ in found.values())
+        source = next(s for s in ("title_changes", "title_lines", "title_files") if s in found and found[s][0] == newest)
+        want.add((movie, found[source][1], found[source][2], source, newest, len(found), len({title for _, _, title in found.values()})))
+    got = [tuple(r) for r in published.catalogue_master(spark, d, root).collect()]
+    assert set(got) == want and len(got) == len(want)
+    assert spark.read.parquet(f"{root}/quarantine/title_lines").count() == feeds.csv_title_rejects(spark, d).count()
+    assert spark.read.parquet(f"{root}/quarantine/title_files").filter("reject_reason IS NULL").count() == 0
