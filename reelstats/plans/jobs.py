@@ -7,10 +7,13 @@ in place and serving tables publish a new version with the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.operators import monthly, serving, windows
+from reelstats.functions.calendar import midnight_utc
+from reelstats.operators import monthly, serving, voter_bitmaps, windows
 from reelstats.operators.dedup import distinct_messages
 from reelstats.plans import feeds
 from reelstats.sinks.serving import ServingTable
@@ -109,6 +112,24 @@ def touched_months_job(spark: SparkSession, data_dir: str, serving_root: str) ->
     return monthly_table(spark, serving_root).upsert(touched)
 
 
+def add_arrivals_job(spark: SparkSession, votes: DataFrame, root: str) -> DataFrame:
+    """Add the arrival days that ``root`` lacks to the stored monthly totals; older votes are not read again.
+
+    ``root`` holds a folder of increments per arrival day.  The newest stored day may have been incomplete, so it
+    is worked out again and replaced.  Returns the totals of all stored days, titled or not.
+    """
+    try:
+        newest = spark.read.parquet(root).agg(F.max("arrival_day").alias("day")).select(midnight_utc("day").alias("at")).first().at
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        newest = None  # the first run
+    arrived = votes if newest is None else votes.filter(F.col("ingest_ts") >= F.lit(newest))
+    (voter_bitmaps.daily_increments(arrived).hint("rebalance", "arrival_day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day").parquet(root))
+    return voter_bitmaps.merged_totals(spark.read.parquet(root))
+
+
 def touched_popular_job(spark: SparkSession, data_dir: str, serving_root: str, window_days: int = 30,
                         min_votes: int = 100, min_average: float = 4.0) -> int:
     """Replace the popular rows of every window touched on the latest arrival day; other rows stay."""

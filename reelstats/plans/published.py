@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import erasure, export, monthly, serving, windows
 from reelstats.operators.catalogue import latest_offers, master_catalogue
-from reelstats.plans.jobs import MONTHLY_KEY, MONTHLY_SNAPSHOT_SCHEMA
+from reelstats.operators.scalars import scalar
+from reelstats.plans.jobs import MONTHLY_KEY, MONTHLY_SNAPSHOT_SCHEMA, add_arrivals_job
 from reelstats.session import scratch_path
 from reelstats.sinks.serving import ServingTable
 from reelstats.sinks.tables import read_by_month, write_by_month, write_quarantine
 from reelstats.sources import catalogue_files, csv_lines, envelopes
 from reelstats.sources.envelopes import MONTHLY_TOPIC, POPULAR_TOPIC
-from reelstats.sources.tables import RATINGS_SNAPSHOT, RESULT_CHANGELOG, TITLE_CHANGES, TITLE_FILES, TITLE_LINES, VOTE_LINES, read_table
+from reelstats.sources.tables import RATINGS_SNAPSHOT, RESULT_CHANGELOG, TITLE_CHANGES, TITLE_FILES, TITLE_LINES, VOTE_LINES, VOTES, read_table
 
 
 def catalogue_file_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -61,6 +62,16 @@ def lines_to_result_topics(spark: SparkSession, data_dir: str, out_root: str | N
     return written.select(F.col("topic"), "movie_id", "period", "key", "value")
 
 
+def monthly_ratings_by_day(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Monthly ratings from stored daily increments: everything before the newest arrival day, then that day added to it."""
+    root = f"{out_root or scratch_path(spark, 'daily-increments')}/increments"
+    votes = read_table(spark, data_dir, VOTES)
+    today = scalar(monthly.start_of_latest_arrival_day(votes), "at")
+    add_arrivals_job(spark, votes.filter(F.col("ingest_ts") < today), root)
+    totals = add_arrivals_job(spark, votes, root)
+    return monthly.shape_monthly(monthly.title_totals(totals, read_table(spark, data_dir, TITLE_CHANGES)))
+
+
 def serving_daily_upsert(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Daily run of the monthly serving table: upsert the result messages, and log every change by arrival day.
 

@@ -1,13 +1,18 @@
 """Catalogue files, feed health, result topics and recommendations against plain Python and sibling queries."""
 
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 
 import pytest
 
+from reelstats import schemas
+from reelstats.operators.recommend import recommend_movies
 from reelstats.plans import batch, feeds, learning, published, reference_sql
+from reelstats.plans.jobs import add_arrivals_job
 from reelstats.session import scratch_path
 from reelstats.sources.catalogue_files import classify_title_files, current_catalogue
+from tests.feeds import vote
 from tests.oracle import assert_same_rows, sf_dir
 
 
@@ -122,3 +127,51 @@ def test_master_catalogue_takes_the_newest_offer(spark, folder):
     assert set(got) == want and len(got) == len(want)
     assert spark.read.parquet(f"{root}/quarantine/title_lines").count() == feeds.csv_title_rejects(spark, d).count()
     assert spark.read.parquet(f"{root}/quarantine/title_files").filter("reject_reason IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_increments_add_up_to_monthly_ratings(spark, folder):
+    d = sf_dir(folder)
+    assert assert_same_rows(published.monthly_ratings_by_day(spark, d), reference_sql("monthly_ratings"), d)
+
+
+def test_later_runs_read_new_arrivals_only(spark):
+    root = scratch_path(spark, "increments-test")
+    day = lambda n, hour=9: dt.datetime(2024, 1, n, hour, tzinfo=dt.timezone.utc)
+    first = [vote(1, 5, 4, "2024-01-01", day(1)), vote(1, 6, 2, "2024-01-01", day(2))]
+    totals = lambda votes: [(r.vote_count, r.rating_sum, r.unique_voter_count) for r in
+                            add_arrivals_job(spark, spark.createDataFrame(votes, schemas.VOTES), root).collect()]
+    assert totals(first) == [(2, 6, 2)]
+    # The vote of the first day is gone from the source, voter 5 returns, one voter has a far larger id.
+    later = [first[1], vote(1, 5, 5, "2024-01-01", day(2, 20)), vote(1, 900_000, 1, "2024-01-02", day(3))]
+    assert totals(later) == totals(later) == [(4, 12, 3)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_backtest_matches_brute_force(spark, folder):
+    d, root = sf_dir(folder), scratch_path(spark, "backtest-test")
+    votes = batch.dedup_replayed_votes(spark, d).selectExpr("*", "unix_micros(ingest_ts) div 86400000000 AS day").collect()
+    last = max(r.day for r in votes)
+    seen, later, popularity = defaultdict(set), defaultdict(set), Counter()
+    for r in votes:
+        if r.rating is not None:
+            (seen if r.day < last - 13 else later)[r.user_id].add(r.movie_id)
+            popularity[r.movie_id] += r.day < last - 13
+    titles = spark.read.parquet(f"{d}/title_changes.parquet")
+    titled = {r.movie_id for r in titles.collect()}
+    by_votes = sorted(titled, key=lambda m: (-popularity[m], m))
+    offers = defaultdict(set)
+    training = spark.read.parquet(f"{d}/movie_votes.parquet").filter(f"unix_micros(ingest_ts) div 86400000000 < {last - 13}")
+    for r in recommend_movies(training, titles).collect():
+        offers[r.user_id].add(r.movie_id)
+    want = set()
+    for user, offered in offers.items():
+        relevant = (later[user] - seen[user]) & titled
+        baseline = set([m for m in by_votes if m not in seen[user]][:len(offered)])
+        if relevant:
+            want.add((user, len(offered), len(relevant), len(offered & relevant), len(baseline & relevant)))
+    assert {tuple(r) for r in learning.recommendation_backtest(spark, d, root).collect()} == want
+    summary = {r.method: r for r in spark.read.parquet(f"{root}/summary").collect()}
+    if want:
+        assert summary["recommender"].precision == pytest.approx(sum(w[3] for w in want) / sum(w[1] for w in want))
+        assert summary["most_voted"].recall == pytest.approx(sum(w[4] for w in want) / sum(w[2] for w in want))
