@@ -203,6 +203,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_share: float =
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    held = find_contamination(docs, benchmark).select("row_id", "text_hash").distinct()
+    """The rows of ``docs`` that hold no benchmark item, with all their columns.
+
+    The rows to leave out are written first, so their size is known when the join is planned: Spark sends a list below
+    its broadcast limit to the texts, and shuffles texts only for a longer one.
+    """
+    held = stored(find_contamination(docs, benchmark).select("row_id", "text_hash").distinct(), "contaminated-rows")
     return matching(docs, held, "left_anti")
