@@ -25,7 +25,7 @@ from reelstats.streaming.catalogue import catalogue_table, current_titles, newer
 from reelstats.streaming.arrivals import new_messages
 from reelstats.streaming.common import await_all, trigger_options
 from reelstats.streaming.ingest import land_votes, quarantine
-from reelstats.streaming.monthly import FIRST_VOTE, monthly_updates, with_first_votes
+from reelstats.streaming.monthly import monthly_updates
 from reelstats.streaming.popular import popular_updates
 
 
@@ -96,22 +96,18 @@ def start_vote_jobs(lines: DataFrame, layout: FeedLayout, *, window_days: int, m
                               min_average=min_average)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        messages = new_messages(batch.filter(f"NOT {FIRST_VOTE}"), batch_id, f"{checkpoint}/arrivals").persist()
+        messages = csv_lines.classify_vote_text(new_messages(batch, batch_id, f"{checkpoint}/arrivals")).persist()
         try:
             quarantine(csv_lines.vote_rejects(messages), layout.quarantine("vote_lines"), batch_id)
             votes = csv_lines.valid_votes(messages)
             land_votes(votes, layout.landing, batch_id)
-            monthly(votes, batch.filter(FIRST_VOTE), batch_id)
+            monthly(votes, batch_id)
             popular(votes, batch_id)
         finally:
             messages.unpersist()
-            batch.unpersist()
 
-    classified = csv_lines.classify_vote_text(lines.select("seq", "ingest_ts", "line"))
     return (
-        with_first_votes(classified, csv_lines.valid_votes(classified))
-        .writeStream.foreachBatch(apply)
+        lines.select("seq", "ingest_ts", "line").writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()

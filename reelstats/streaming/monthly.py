@@ -5,9 +5,9 @@ Totals are kept per movie and month, and every micro-batch adds what it brings:
 * each new counted vote adds one vote and its rating;
 * the first vote of each (movie, month, user) adds one voter.
 
-Which messages are new is looked up by arrival day (``arrivals``).  First votes are found by the stream's own state,
-one small row per voter, movie and month, where copies do no harm.  It never expires: votes of any age count and
-totals never close.  Run such streams on the RocksDB state store, which holds the state on disk.
+Which messages are new is looked up by arrival day and which votes are a voter's first by vote year (``arrivals``).
+Both are kept as tables and not as stream state, which would hold every voter in memory.  They never expire:
+votes of any age count and totals never close.
 
 Each micro-batch upserts its changed keys, titled by the current catalogue, into the monthly serving table.  Both
 tables know the micro-batches that they hold, so a replayed one is a no-op.
@@ -26,13 +26,10 @@ from reelstats.functions.calendar import month_start
 from reelstats.operators.export import monthly_envelopes
 from reelstats.operators.monthly import shape_monthly
 from reelstats.sinks.serving import ServingTable
-from reelstats.streaming.arrivals import new_messages
-from reelstats.streaming.common import consume, trigger_options
+from reelstats.streaming.arrivals import new_messages, new_voters
+from reelstats.streaming.common import trigger_options
 from reelstats.streaming.totals import RunningTotals
 
-#: Marks the rows that stand for a voter's first vote on a movie in a month.
-FIRST_VOTE = "first_vote"
-
 TOTALS = T.StructType(
     [
         T.StructField("movie_id", T.IntegerType()),
@@ -44,25 +41,28 @@ TOTALS = T.StructType(
 )
 
 
-def with_first_votes(messages: DataFrame, votes: DataFrame) -> DataFrame:
-    """The stream ``messages`` and one marked row per (movie, month, user), at the first of ``votes`` that counts.
+def first_votes(votes: DataFrame, batch_id: int, voters: str) -> DataFrame:
+    """``movie_id, vote_date, user_id``: the months, by their first day, in which a voter rates a movie for the first time.
 
-    ``votes`` is the same stream as typed votes.
+    ``voters`` is the folder where they are kept.
     """
-    counted = votes.filter(F.col("rating").isNotNull())
-    first = counted.select("movie_id", month_start("vote_date").alias("vote_date"), "user_id").dropDuplicates()
-    return messages.withColumn(FIRST_VOTE, F.lit(False)).unionByName(first.withColumn(FIRST_VOTE, F.lit(True)), allowMissingColumns=True)
+    counted = votes.filter(F.col("rating").isNotNull()).select("movie_id", month_start("vote_date").alias("vote_date"), "user_id")
+    return new_voters(counted, batch_id, voters, F.year("vote_date"))
+
 
+def monthly_increments(votes: DataFrame, batch_id: int, voters: str, *others: str) -> DataFrame:
+    """Rows that the new ``votes`` of a micro-batch add to the totals of movies and months.
 
-def monthly_increments(votes: DataFrame, first_votes: DataFrame, *others: str) -> DataFrame:
-    """Rows that a micro-batch adds to the totals of movies and months, with the columns ``others`` as they are."""
+    The columns ``others`` are kept as they are; those of first votes are null.
+    """
 
-    def rows(of: DataFrame, votes, points, voters) -> DataFrame:
-        sums = {"vote_count": votes, "rating_sum": points, "unique_voter_count": voters}
-        return of.select("movie_id", month_start("vote_date").alias("month"), *[c.cast("long").alias(name) for name, c in sums.items()], *others)
+    def rows(of: DataFrame, count, points, first, *kept: str) -> DataFrame:
+        sums = {"vote_count": count, "rating_sum": points, "unique_voter_count": first}
+        return of.select("movie_id", month_start("vote_date").alias("month"), *[c.cast("long").alias(name) for name, c in sums.items()], *kept)
 
     zero, one = F.lit(0), F.lit(1)
-    return rows(votes.filter(F.col("rating").isNotNull()), one, F.col("rating"), zero).unionByName(rows(first_votes, zero, zero, one))
+    new = rows(first_votes(votes, batch_id, voters), zero, zero, one)
+    return rows(votes.filter(F.col("rating").isNotNull()), one, F.col("rating"), zero, *others).unionByName(new, allowMissingColumns=True)
 
 
 def write_changelog(rows: DataFrame, changelog: str, batch_id: int) -> None:
@@ -88,15 +88,15 @@ def monthly_updates(
     *,
     changelog: str | None = None,
     legacy_label: bool = False,
-) -> Callable[[DataFrame, DataFrame, int], None]:
-    """A function of ``(new votes, first votes, batch id)`` that brings totals and serving table up to date."""
+) -> Callable[[DataFrame, int], None]:
+    """A function of ``(new votes, batch id)`` that brings totals and serving table up to date."""
     totals = RunningTotals(spark, f"{checkpoint}/totals", ["movie_id", "month"], TOTALS)
 
-    def apply(votes: DataFrame, first_votes: DataFrame, batch_id: int) -> None:
+    def apply(votes: DataFrame, batch_id: int) -> None:
         source = (checkpoint, batch_id)
         if table.applied(source):
             return
-        sums = totals.add(monthly_increments(votes, first_votes), source)
+        sums = totals.add(monthly_increments(votes, batch_id, f"{checkpoint}/voters"), source)
         rows = shape_monthly(sums.join(catalogue().select("movie_id", "title"), "movie_id"), legacy_label).persist()
         try:
             if changelog:
@@ -127,16 +127,15 @@ def start_monthly_serving(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.applied((checkpoint, batch_id)):
-            return consume(batch)
-        batch = batch.persist()  # the stream's state may be read only once in a micro-batch
+            return
+        new = new_messages(batch, batch_id, f"{checkpoint}/arrivals").persist()
         try:
-            update(new_messages(batch.filter(f"NOT {FIRST_VOTE}"), batch_id, f"{checkpoint}/arrivals"), batch.filter(FIRST_VOTE), batch_id)
+            update(new, batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
 
     return (
-        with_first_votes(votes, votes)
-        .writeStream.outputMode("append")
+        votes.writeStream.outputMode("append")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))

@@ -19,8 +19,8 @@ from reelstats.operators.monthly import shape_monthly
 from reelstats.operators.titles import titles_as_of
 from reelstats.sinks.serving import ServingTable
 from reelstats.streaming.arrivals import new_messages
-from reelstats.streaming.common import consume, trigger_options
-from reelstats.streaming.monthly import FIRST_VOTE, TOTALS, monthly_increments, with_first_votes
+from reelstats.streaming.common import trigger_options
+from reelstats.streaming.monthly import TOTALS, monthly_increments
 from reelstats.streaming.totals import RunningTotals
 
 TITLE = "title"
@@ -76,22 +76,19 @@ def start_title_refresh(events: DataFrame, table: ServingTable, checkpoint: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         source = (checkpoint, batch_id)
         if table.applied(source):
-            return consume(batch)
-        batch = batch.persist()
-        new = new_messages(batch.filter(f"NOT {FIRST_VOTE}"), batch_id, f"{checkpoint}/arrivals", "kind", "seq").persist()
+            return
+        new = new_messages(batch, batch_id, f"{checkpoint}/arrivals", "kind", "seq").persist()
         try:
             changes = new.filter(F.col("kind") == TITLE).select("movie_id", "ingest_ts", "seq", "title")
             changes.write.mode("overwrite").parquet(f"{stored}/batch={batch_id:012d}")
             titles = spark.read.schema(STORED_TITLES).parquet(stored).filter(F.col("batch") <= batch_id).drop("batch")
-            sums = totals.add(monthly_increments(new.filter(F.col("kind") == VOTE), batch.filter(FIRST_VOTE), "ingest_ts"), source)
+            sums = totals.add(monthly_increments(new.filter(F.col("kind") == VOTE), batch_id, f"{checkpoint}/voters", "ingest_ts"), source)
             table.upsert(shape_monthly(titles_as_of(sums.withColumnRenamed("ingest_ts", "last_ts"), titles, "last_ts")), source)
         finally:
             new.unpersist()
-            batch.unpersist()
 
     return (
-        with_first_votes(events, events.filter(F.col("kind") == VOTE))
-        .writeStream.foreachBatch(apply)
+        events.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()
