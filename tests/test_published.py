@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -106,6 +107,11 @@ def test_recommendations_match_brute_force(spark):
     assert sorted(map(tuple, learning.voter_recommendations(spark, d).collect())) == sorted(want) and want
 
 
+def test_candidates_of_a_voter_are_not_shuffled(spark, capsys):
+    learning.voter_recommendations(spark, sf_dir("sf0.001")).explain()
+    assert not re.search(r"hashpartitioning\(user_id#\w+, movie_id", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_master_catalogue_takes_the_newest_offer(spark, folder):
     d, root = sf_dir(folder), scratch_path(spark, "master-test")
