@@ -9,6 +9,7 @@ import pytest
 
 from reelstats import schemas
 from reelstats.operators.recommend import recommend_movies
+from reelstats.operators.voter_bitmaps import daily_increments, merged_totals
 from reelstats.plans import batch, feeds, learning, published, reference_sql
 from reelstats.plans.jobs import add_arrivals_job
 from reelstats.session import scratch_path
@@ -153,6 +154,15 @@ def test_later_runs_read_new_arrivals_only(spark):
     assert totals(later) == totals(later) == [(4, 12, 3)]
 
 
+def test_scattered_voters_take_little_room(spark):
+    """Bitmaps of voters with distant ids are a few bytes each; ids at the ends of their range count too."""
+    ids = [-(2**31), -65, -64, -1, 0, 63, 64, 2**31 - 1]
+    votes = spark.createDataFrame([vote(1, user, 4, "2024-01-01", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)) for user in ids], schemas.VOTES)
+    increments = daily_increments(votes)
+    assert increments.schema["voters"].dataType.simpleString() == "bigint"
+    assert [r.unique_voter_count for r in merged_totals(increments.unionByName(increments)).collect()] == [len(ids)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_backtest_matches_brute_force(spark, folder):
     d, root = sf_dir(folder), scratch_path(spark, "backtest-test")
