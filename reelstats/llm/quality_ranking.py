@@ -2,8 +2,8 @@
 
 Every labelled good document is preferred to a labelled poor one.  A linear score over text
 features is fitted to such pairs by logistic loss on the differences of their features, so no
-class balance or intercept enters.  The cut between good and poor is a quantile of the scores,
-at the share of poor labels.
+class balance or intercept enters.  Every labelled document stands in a pair.  The cut between good
+and poor is a quantile of the scores of all labelled documents, at the share of poor labels.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bound of the labelled sample whose features reach the driver.
-SAMPLE_PER_CLASS = 5_000
+#: Documents of the rarer label that each document of the other one is paired with.
+PARTNERS = 4
 FEATURES = ["symbols", "upper", "digits", "bars", "marks", "repeated_words", "repeated_next", "repeated_triples",
             "repeated_lines", "word_length", "words", "empty"]
 #: Score that a document at the cut gets.
@@ -66,38 +68,42 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(shifted, -30, 30)))
 
 
-def fit(x: np.ndarray, good: np.ndarray, share_good: float, pairs: int = 60_000, steps: int = 400, ridge: float = 1e-4, seed: int = 5) -> QualityModel:
-    """Fit on features and labels, ``share_good`` being the share of good documents; with one label only, all score 0.5."""
-    if len(set(good.tolist())) < 2:
-        return QualityModel(np.zeros(len(FEATURES)), float(np.log(CUT_SCORE / (1 - CUT_SCORE))), 1.0)
-    random = np.random.default_rng(seed)
-    scale = np.where(x.std(axis=0) > 0, x.std(axis=0), 1)
-    better, worse = (random.choice(np.flatnonzero(good == v), pairs) for v in (1, 0))
-    difference = (x[better] - x[worse]) / scale
-    w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(difference @ w, -30, 30)))
-        speed = 0.9 * speed + difference.T @ lost / pairs - ridge * w
-        w += 0.5 * speed
-    score = x @ (w / scale)
-    weight = np.where(good == 1, share_good / (good == 1).mean(), (1 - share_good) / (good == 0).mean())
-    order = np.argsort(score)
-    cut = score[order][np.searchsorted(np.cumsum(weight[order]) / weight.sum(), 1 - share_good)]
-    return QualityModel(w / scale, float(cut), float(score[good == 1].std() or 1.0))
+def preferences(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """``(difference, label)`` per pair of a good and a poor document of ``rows(doc_id, features, quality)``.
 
+    Documents are numbered by label, and those of the commoner label go round those of the rarer one, so each has a
+    partner.  Every other pair is turned round, with label 0.
+    """
+    rare = min(counts, key=counts.get)
+    numbered = [
+        rows.filter(F.col("quality") == v).select("features").rdd.zipWithIndex().map(lambda r: (r[1], r[0].features)).toDF("number long, features array<double>")
+        for v in (rare, 1 - rare)
+    ]
+    partner = F.explode(F.sequence(F.lit(0), F.lit(min(PARTNERS, counts[rare]) - 1)))
+    common = numbered[1].select(F.col("number").alias("other"), F.col("features").alias("others"), partner.alias("turn"))
+    pairs = common.withColumn("number", (F.col("other") + F.col("turn")) % counts[rare]).join(numbered[0], "number")
+    label = (F.col("other") + F.col("turn")) % 2
+    sign = F.when((label == 1) == F.lit(rare == 1), 1.0).otherwise(-1.0)
+    return pairs.select(array_to_vector(F.zip_with("features", "others", lambda a, b: (a - b) * sign)).alias("difference"), label.cast("double").alias("label"))
 
-def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on at most ``SAMPLE_PER_CLASS`` documents per value of ``labels.quality``, picked by a hash of their id.
 
-    Null labels are left out.  The share of good labels, which sets the quantile, is counted over all labels.
-    """
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on every document with a ``labels.quality`` of 0 or 1; with one label only, all documents score 0.5."""
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    counts = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
-    picked = [known.filter(F.col("quality") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS) for v in (0, 1)]
-    sample = F.broadcast(picked[0].union(picked[1]))  # at most 2 * SAMPLE_PER_CLASS rows
-    rows = with_features(docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")).join(sample, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    x = np.array([r.features for r in rows]).reshape(-1, len(FEATURES))
-    return fit(x, np.array([r.quality for r in rows]), counts.get(1, 0) / max(1, sum(counts.values())))
+    rows = with_features(docs).join(known, "doc_id").dropDuplicates(["doc_id"]).sortWithinPartitions("doc_id").persist()
+    try:
+        counts = {r.quality: r["count"] for r in rows.groupBy("quality").count().collect()}
+        if len(counts) < 2:
+            return QualityModel(np.zeros(len(FEATURES)), float(np.log(CUT_SCORE / (1 - CUT_SCORE))), 1.0)
+        ranking = LogisticRegression(featuresCol="difference", fitIntercept=False, regParam=1e-4)
+        weights = ranking.fit(preferences(rows, counts)).coefficients.toArray()
+        score = sum(F.col("features")[i] * float(w) for i, w in enumerate(weights))
+        found = rows.select("quality", score.alias("score")).agg(
+            F.percentile_approx("score", counts[0] / (counts[0] + counts[1]), 100_000).alias("cut"),
+            F.stddev_pop(F.when(F.col("quality") == 1, F.col("score"))).alias("spread")).first()
+        return QualityModel(weights, found.cut, found.spread or 1.0)
+    finally:
+        rows.unpersist()
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

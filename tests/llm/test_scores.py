@@ -77,3 +77,15 @@ def test_quality_of_odd_rows(spark):
     unlabelled = quality_ranking.train(docs, labels.limit(0))
     assert {round(r.score, 6) for r in quality_ranking.score_quality(docs, unlabelled).collect()} == {0.5}
     assert quality_ranking.score_quality(docs.limit(0), unlabelled).agg(F.count("*")).first()[0] == 0
+
+
+def test_quality_learns_from_every_labelled_document(spark):
+    """Two poor documents among many good ones: every document stands in a pair, and the score tells the labels apart."""
+    good = [" ".join(_prose(i)) for i in range(40)]
+    docs = documents(spark, [*good, "### $$$ ### | | |", "12 345 6789 12 345 6789"])
+    labels = docs.selectExpr("doc_id", "cast(doc_id < 40 AS int) AS quality")
+    rows = quality_ranking.with_features(docs).join(labels, "doc_id")
+    pairs = quality_ranking.preferences(rows, {1: 40, 0: 2})
+    assert pairs.count() == 80 and {r.label for r in pairs.collect()} == {0.0, 1.0}
+    scores = {r.doc_id: r.score for r in quality_ranking.score_quality(docs, quality_ranking.train(docs, labels)).collect()}
+    assert max(scores[40], scores[41]) < min(scores[i] for i in range(40))
