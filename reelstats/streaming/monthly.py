@@ -26,7 +26,7 @@ from reelstats.functions.calendar import month_start
 from reelstats.operators.export import monthly_envelopes
 from reelstats.operators.monthly import shape_monthly
 from reelstats.sinks.serving import ServingTable
-from reelstats.streaming.arrivals import new_messages, new_voters
+from reelstats.streaming.arrivals import FIRST, new_messages, summed_voters
 from reelstats.streaming.common import trigger_options
 from reelstats.streaming.totals import RunningTotals
 
@@ -41,28 +41,17 @@ TOTALS = T.StructType(
 )
 
 
-def first_votes(votes: DataFrame, batch_id: int, voters: str) -> DataFrame:
-    """``movie_id, vote_date, user_id``: the months, by their first day, in which a voter rates a movie for the first time.
+def monthly_increments(votes: DataFrame, batch_id: int, voters: str, *latest: str, arrived: DataFrame | None = None) -> DataFrame:
+    """What the new ``votes`` of a micro-batch add to the totals of movies and months, a row per voter.
 
-    ``voters`` is the folder where they are kept.
+    ``voters`` is the folder where voters are kept.  Of the columns ``latest`` the greatest value is returned.
+    ``arrived`` is the micro-batch as it came, if ``votes`` must still be told from copies.
     """
-    counted = votes.filter(F.col("rating").isNotNull()).select("movie_id", month_start("vote_date").alias("vote_date"), "user_id")
-    return new_voters(counted, batch_id, voters, F.year("vote_date"))
-
-
-def monthly_increments(votes: DataFrame, batch_id: int, voters: str, *others: str) -> DataFrame:
-    """Rows that the new ``votes`` of a micro-batch add to the totals of movies and months.
-
-    The columns ``others`` are kept as they are; those of first votes are null.
-    """
-
-    def rows(of: DataFrame, count, points, first, *kept: str) -> DataFrame:
-        sums = {"vote_count": count, "rating_sum": points, "unique_voter_count": first}
-        return of.select("movie_id", month_start("vote_date").alias("month"), *[c.cast("long").alias(name) for name, c in sums.items()], *kept)
-
-    zero, one = F.lit(0), F.lit(1)
-    new = rows(first_votes(votes, batch_id, voters), zero, zero, one)
-    return rows(votes.filter(F.col("rating").isNotNull()), one, F.col("rating"), zero, *others).unionByName(new, allowMissingColumns=True)
+    counted = votes.filter(F.col("rating").isNotNull()).select("movie_id", month_start("vote_date").alias("month"), "user_id", "rating", *latest)
+    sums = {"vote_count": F.count("rating"), "rating_sum": F.sum("rating").cast("long"), **{name: F.max(name) for name in latest}}
+    named = None if arrived is None else arrived.filter(F.col("rating").isNotNull()).withColumn("month", F.col("vote_date"))
+    summed = summed_voters(counted, ["movie_id", "month", "user_id"], sums, batch_id, voters, F.year("month"), named)
+    return summed.select("movie_id", "month", "vote_count", "rating_sum", F.col(FIRST).cast("long").alias("unique_voter_count"), *latest)
 
 
 def write_changelog(rows: DataFrame, changelog: str, batch_id: int) -> None:
@@ -88,19 +77,25 @@ def monthly_updates(
     *,
     changelog: str | None = None,
     legacy_label: bool = False,
-) -> Callable[[DataFrame, int], None]:
-    """A function of ``(new votes, batch id)`` that brings totals and serving table up to date."""
+) -> Callable[..., None]:
+    """A function of ``(new votes, batch id)`` that brings totals and serving table up to date.
+
+    It also takes the micro-batch as it came, for new votes that are not worked out yet.
+    """
     totals = RunningTotals(spark, f"{checkpoint}/totals", ["movie_id", "month"], TOTALS)
 
-    def apply(votes: DataFrame, batch_id: int) -> None:
+    def apply(votes: DataFrame, batch_id: int, arrived: DataFrame | None = None) -> None:
         source = (checkpoint, batch_id)
         if table.applied(source):
             return
-        sums = totals.add(monthly_increments(votes, batch_id, f"{checkpoint}/voters"), source)
-        rows = shape_monthly(sums.join(catalogue().select("movie_id", "title"), "movie_id"), legacy_label).persist()
+        sums = totals.add(monthly_increments(votes, batch_id, f"{checkpoint}/voters", arrived=arrived), source)
+        rows = shape_monthly(sums.join(catalogue().select("movie_id", "title"), "movie_id"), legacy_label)
+        if not changelog:
+            table.upsert(rows, source)
+            return
+        rows = rows.persist()
         try:
-            if changelog:
-                write_changelog(rows, changelog, batch_id)
+            write_changelog(rows, changelog, batch_id)
             table.upsert(rows, source)
         finally:
             rows.unpersist()
@@ -128,11 +123,7 @@ def start_monthly_serving(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.applied((checkpoint, batch_id)):
             return
-        new = new_messages(batch, batch_id, f"{checkpoint}/arrivals").persist()
-        try:
-            update(new, batch_id)
-        finally:
-            new.unpersist()
+        update(new_messages(batch, batch_id, f"{checkpoint}/arrivals"), batch_id, batch)
 
     return (
         votes.writeStream.outputMode("append")
