@@ -77,15 +77,15 @@ def start_title_refresh(events: DataFrame, table: ServingTable, checkpoint: str,
         source = (checkpoint, batch_id)
         if table.applied(source):
             return
-        new = new_messages(batch, batch_id, f"{checkpoint}/arrivals", "kind", "seq").persist()
-        try:
-            changes = new.filter(F.col("kind") == TITLE).select("movie_id", "ingest_ts", "seq", "title")
-            changes.write.mode("overwrite").parquet(f"{stored}/batch={batch_id:012d}")
-            titles = spark.read.schema(STORED_TITLES).parquet(stored).filter(F.col("batch") <= batch_id).drop("batch")
-            sums = totals.add(monthly_increments(new.filter(F.col("kind") == VOTE), batch_id, f"{checkpoint}/voters", "ingest_ts"), source)
-            table.upsert(shape_monthly(titles_as_of(sums.withColumnRenamed("ingest_ts", "last_ts"), titles, "last_ts")), source)
-        finally:
-            new.unpersist()
+        # copies of a title change do no harm: they tie on arrival and text
+        changes = batch.filter(F.col("kind") == TITLE).select("movie_id", "ingest_ts", "seq", "title").distinct()
+        changes.write.mode("overwrite").parquet(f"{stored}/batch={batch_id:012d}")
+        titles = spark.read.schema(STORED_TITLES).parquet(stored).filter(F.col("batch") <= batch_id).drop("batch")
+        # without the text columns, whose copies could only be told apart by sorting
+        votes = batch.filter(F.col("kind") == VOTE).select("seq", "ingest_ts", "movie_id", "vote_date", "user_id", "rating")
+        new = new_messages(votes, batch_id, f"{checkpoint}/arrivals")
+        sums = totals.add(monthly_increments(new, batch_id, f"{checkpoint}/voters", "ingest_ts", arrived=votes), source)
+        table.upsert(shape_monthly(titles_as_of(sums.withColumnRenamed("ingest_ts", "last_ts"), titles, "last_ts")), source)
 
     return (
         events.writeStream.foreachBatch(apply)
