@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.calendar import legacy_year_month, midnight_utc, month_start, utc_date, year_month
-from reelstats.operators.dedup import counted_votes
+from reelstats.operators.dedup import counted_votes, votes_together
 from reelstats.operators.scalars import scalar
 from reelstats.operators.titles import current_title_lookup, titles_as_of
 
@@ -27,7 +27,15 @@ def user_month_totals(votes: DataFrame, unique_messages: bool = False) -> DataFr
     Returns ``movie_id, month, user_id, vote_count, rating_sum`` where ``month``
     is the first day of the vote month; labels are applied by the callers.
     """
-    counted = counted_votes(votes, "vote_date", "movie_id", "user_id", "rating", unique_messages=unique_messages)
+    return _per_user_month(counted_votes(votes, "vote_date", "movie_id", "user_id", "rating", unique_messages=unique_messages))
+
+
+def stored_user_month_totals(votes: DataFrame) -> DataFrame:
+    """``user_month_totals`` of a stored vote table, in tasks whose memory does not grow with it."""
+    return _per_user_month(votes_together(votes, ["movie_id", "user_id"], "vote_date", "movie_id", "user_id", "rating"))
+
+
+def _per_user_month(counted: DataFrame) -> DataFrame:
     return counted.groupBy(
         "movie_id", month_start("vote_date").alias("month"), "user_id"
     ).agg(F.count("*").alias("vote_count"), F.sum("rating").alias("rating_sum"))
@@ -35,7 +43,7 @@ def user_month_totals(votes: DataFrame, unique_messages: bool = False) -> DataFr
 
 def user_month_totals_labeled(votes: DataFrame) -> DataFrame:
     """User-month totals with the 'YYYY-MM' label and wide id types."""
-    return user_month_totals(votes).select(
+    return stored_user_month_totals(votes).select(
         F.col("movie_id").cast("long").alias("movie_id"),
         year_month("month").alias("year_month"),
         F.col("user_id").cast("long").alias("user_id"),

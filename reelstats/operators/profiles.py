@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.calendar import month_start, utc_date, year_month
 from reelstats.operators.dedup import counted_votes, distinct_messages
-from reelstats.operators.monthly import user_month_totals
+from reelstats.operators.monthly import stored_user_month_totals
 
 
 def late_vote_profile(votes: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def voter_monthly_activity(votes: DataFrame) -> DataFrame:
 
 def repeat_voter_months(votes: DataFrame) -> DataFrame:
     """Movie-months where a user voted twice or more: such users and extra votes."""
-    per_user = user_month_totals(votes)
+    per_user = stored_user_month_totals(votes)
     agg = per_user.groupBy("movie_id", "month").agg(
         F.sum((F.col("vote_count") >= 2).cast("long")).alias("repeat_voters"),
         (F.sum("vote_count") - F.count("*")).alias("extra_votes"),
