@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelstats.operators import dedup, profiles
+from reelstats.operators import dedup, models, profiles
 
 #: Made-up votes: one message twice, an equal vote as a message of its own, one without a rating.
 VOTES = [(1, 7, 1, 4), (1, 7, 1, 4), (2, 7, 1, 4), (3, 7, 2, 5), (4, 7, 2, None), (5, None, 3, 1), (6, None, 3, 0)]
@@ -25,3 +26,10 @@ def test_repeat_voters_are_found_in_tasks_of_bounded_size(votes, capsys, monkeyp
     months.explain()
     plan = capsys.readouterr().out
     assert "hashpartitioning(seq" not in plan and f"{len(VOTES) * 3}), REPARTITION_BY_NUM" in plan
+
+
+def test_factor_blocks_grow_with_the_votes(votes, monkeypatch):
+    monkeypatch.setattr(models, "VOTES_PER_FACTOR_BLOCK", 2)
+    many = votes.filter("movie_id IS NOT NULL").withColumn("seq", F.explode(F.sequence(F.col("seq") * 100, F.col("seq") * 100 + 9)))
+    model = models.RatingPredictor.fit(many, rank=2, iterations=1)  # 30 messages with a rating
+    assert model.factors.userFactors.rdd.getNumPartitions() == 15
