@@ -57,9 +57,9 @@ def window_runs(daily: DataFrame, window_days: int) -> DataFrame:
         )
     )
     points = (
-        daily.select("movie_id", change.alias("p"))
+        daily.repartition("movie_id")
+        .select("movie_id", change.alias("p"))
         .select("movie_id", "p.*")
-        .repartition("movie_id")
         .groupBy("movie_id", "start")
         .agg(F.sum("d_count").alias("d_count"), F.sum("d_sum").alias("d_sum"))
     )

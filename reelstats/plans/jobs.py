@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.functions.calendar import midnight_utc
+from reelstats.functions.calendar import midnight_utc, month_start
 from reelstats.operators import monthly, serving, voter_bitmaps, windows
-from reelstats.operators.dedup import distinct_messages
 from reelstats.plans import feeds
 from reelstats.sinks.serving import ServingTable
 from reelstats.sinks.tables import read_by_month, write_by_month, write_quarantine, write_text_lines
@@ -55,6 +54,9 @@ POPULAR_SCHEMA = T.StructType(
 MONTHLY_KEY = ["movie_id", "year_month"]
 POPULAR_KEY = ["movie_id", "window_start", "window_end"]
 
+#: Votes in a file of the landing table, about.
+VOTES_PER_FILE = 1_000_000
+
 
 def monthly_table(spark: SparkSession, root: str) -> ServingTable:
     return ServingTable(spark, root, MONTHLY_KEY, MONTHLY_SCHEMA)
@@ -65,8 +67,14 @@ def popular_table(spark: SparkSession, root: str) -> ServingTable:
 
 
 def dedup_votes_job(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write one row per vote message, partitioned by vote month."""
-    write_by_month(distinct_messages(read_table(spark, data_dir, VOTES)), out_path)
+    """Write one row per vote message, partitioned by vote month.
+
+    Votes are dealt out by month and message, where copies meet too, so that one shuffle does for both.
+    """
+    votes = read_table(spark, data_dir, VOTES)
+    files = max(1, -(-votes.count() // VOTES_PER_FILE))
+    month = votes.withColumn("month", month_start("vote_date")).repartitionByRange(files, "month", "seq")
+    write_by_month(month.dropDuplicates(["month", "seq"]).drop("month"), out_path, in_order=True)
 
 
 def _votes_source(spark: SparkSession, data_dir: str, landing: str | None):

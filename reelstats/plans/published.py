@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import erasure, export, monthly, serving, windows
 from reelstats.operators.catalogue import latest_offers, master_catalogue
+from reelstats.operators.models import BROADCAST_BUDGET_BYTES
 from reelstats.operators.scalars import scalar
 from reelstats.plans.jobs import MONTHLY_KEY, MONTHLY_SNAPSHOT_SCHEMA, add_arrivals_job
 from reelstats.session import scratch_path
@@ -19,6 +20,9 @@ from reelstats.sources import catalogue_files, csv_lines, envelopes
 from reelstats.sources.envelopes import MONTHLY_TOPIC, POPULAR_TOPIC
 from reelstats.sources.tables import RATINGS_SNAPSHOT, RESULT_CHANGELOG, TITLE_CHANGES, TITLE_FILES, TITLE_LINES, VOTE_LINES, VOTES, read_table
 
+#: A requested voter id in a broadcast table.
+REQUEST_BYTES = 32
+
 
 def catalogue_file_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The current title catalogue from downloaded files in Windows-1250, every letter right."""
@@ -109,14 +113,21 @@ def erase_voters(
     readers to the new history and remove the old one afterwards; this job removes no data that it did not write.
     ``popular_bounds`` are those of ``windows.popular_movies``.  Returns the corrected movie-months; a run
     over the new history finds none.
+
+    The requests are written to ``out_root/requests`` first.  While they are few enough to broadcast, the history is
+    filtered where it lies; only more of them make it necessary to shuffle all votes by voter.
     """
     spark = title_changes.sparkSession
+    requests.select("user_id").distinct().write.mode("overwrite").parquet(f"{out_root}/requests")
+    requests = spark.read.parquet(f"{out_root}/requests")
+    few = requests.count() * REQUEST_BYTES <= BROADCAST_BUDGET_BYTES
+    requests = F.broadcast(requests) if few else requests
     votes = read_by_month(spark, history)
     erasure.monthly_corrections(votes, title_changes, requests, unique_messages=True).write.mode("overwrite").parquet(f"{out_root}/corrections")
     corrections = spark.read.parquet(f"{out_root}/corrections")
-    write_by_month(erasure.without_voters(votes, requests), f"{out_root}/votes")
+    write_by_month(erasure.without_voters(votes, requests), f"{out_root}/votes", in_order=few)
     remaining = read_by_month(spark, f"{out_root}/votes")
-    left = remaining.join(requests.select("user_id").distinct(), "user_id", "left_semi").limit(1).count()
+    left = remaining.join(requests, "user_id", "left_semi").limit(1).count()
     if left:
         raise RuntimeError(f"erased voters are still in {out_root}/votes")
     monthly_serving.upsert(corrections.filter("action = 'update'"), keys=corrections)

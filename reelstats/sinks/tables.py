@@ -15,16 +15,18 @@ from reelstats.functions.calendar import year_month
 MONTH_PARTITION = "vote_month"
 
 
-def write_by_month(df: DataFrame, path: str, date_col: str = "vote_date") -> None:
+def write_by_month(df: DataFrame, path: str, date_col: str = "vote_date", in_order: bool = False) -> None:
     """Write ``df`` partitioned by 'YYYY-MM' of ``date_col``, replacing only those months.
 
-    Small months share a task, and a large one is split over several by its measured size.
+    Small months share a task, and a large one is split over several by its measured size.  ``in_order`` declares
+    that the rows lie by month already, as ``read_by_month`` gives them, and writes them without a shuffle.
     """
+    months = df.withColumn(MONTH_PARTITION, year_month(date_col))
     (
-        df.withColumn(MONTH_PARTITION, year_month(date_col))
-        .hint("rebalance", MONTH_PARTITION)
+        (months if in_order else months.hint("rebalance", MONTH_PARTITION))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(MONTH_PARTITION)
         .parquet(path)
     )
