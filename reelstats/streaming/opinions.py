stream_latest_opinions: read the standing votes once per micro-batch

Symptom: Each micro-batch read the stored changes of the standing votes three times and shuffled them each time, so late micro-batches cost more and more.
Evidence: With 724,000 votes in four micro-batches, the last one read 276,000 changed votes three times before joining them to 137,000 new ones.
Fix: A serving table can be read by key. Full write and changes then go through one shuffle, which finds the newest rows and also serves the join that follows.
Effect: at 1 GB of input CPU 922 -> 730 s, shuffle 8.75 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 14.63 -> 14.19 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 604 -> 705 MB; at 6 GB of input CPU 4612 -> 3510 s, shuffle 52.01 -> 35.29 GB, spill 33.89 -> 19.23 GB, read 72.35 -> 71.29 GB, longest task 28 -> 38 s, peak JVM execution memory of a task 2080 -> 1745 MB; with hot keys, at 1 GB of input CPU 776 -> 654 s, shuffle 6.89 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 12.02 -> 11.70 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -76,7 +76,7 @@ def start_latest_opinions(
         source = (checkpoint, batch_id)
         if standing.applied(source):
             return
-        replaced = replaced_votes(newest_votes(batch), standing.read()).persist()
+        replaced = replaced_votes(newest_votes(batch), standing.read(by_key=True)).persist()
         try:
             titles = catalogue().select(F.col("movie_id").cast("long").alias("movie_id"), "title")
             scores = totals.add(opinion_changes(replaced), source).join(titles, "movie_id")

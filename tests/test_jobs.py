@@ -74,6 +74,24 @@ def test_upserts_write_changed_keys_and_old_versions_expire(spark, monkeypatch):
     assert expired and expired < set(folders()) and table.read().count() == 1
 
 
+def test_reading_by_key_finds_the_same_rows_in_one_pass(spark, capsys):
+    table = ServingTable(spark, scratch_path(spark, "by-key"), ["k", "u"], spark.createDataFrame([], "k long, u long, v long").schema)
+    rows = lambda *values: spark.createDataFrame(values, "k long, u long, v long")
+    assert table.read(by_key=True).count() == 0
+    table.publish(rows((1, 1, 0), (1, 1, 0), (2, 1, 0), (3, 1, 0), (3, None, 0), (None, None, 0), (4, 1, None)))
+    assert _same(table.read(), table.read(by_key=True))
+    table.upsert(rows((1, 1, 1), (1, 1, 2), (3, None, 1), (5, 1, 1)), keys=rows((2, 1, 0)))
+    table.upsert(rows((1, 1, 3), (1, 1, 3), (None, None, 2), (2, 1, 3)), keys=rows((5, 1, 0), (None, None, 0)))
+    found = table.read(by_key=True)
+    assert _same(table.read(), found)
+    assert Counter(map(tuple, found.collect())) == Counter({
+        (1, 1, 3): 2, (2, 1, 3): 1, (3, 1, 0): 1, (4, 1, None): 1, (3, None, 0): 1, (None, None, 0): 1})
+    capsys.readouterr()
+    found.groupBy("k", "u").count().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 2 and plan.count("Exchange") == 1  # the full write and the changes, dealt out once
+
+
 def test_daily_upsert_survives_a_stop_and_repeats(spark, monkeypatch):
     d = sf_dir("odd")
     root = scratch_path(spark, "daily-upsert")
