@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +26,7 @@ from reelstats.functions.calendar import month_start
 from reelstats.operators.export import monthly_envelopes
 from reelstats.operators.monthly import shape_monthly
 from reelstats.sinks.serving import ServingTable
-from reelstats.streaming.arrivals import FIRST, new_messages, summed_voters
+from reelstats.streaming.arrivals import FIRST, arrival_day, named_periods, new_messages, summed_voters
 from reelstats.streaming.common import trigger_options
 from reelstats.streaming.totals import RunningTotals
 
@@ -41,16 +41,21 @@ TOTALS = T.StructType(
 )
 
 
-def monthly_increments(votes: DataFrame, batch_id: int, voters: str, *latest: str, arrived: DataFrame | None = None) -> DataFrame:
+def counted_year() -> Column:
+    """The year of a vote that counts."""
+    return F.when(F.col("rating").isNotNull(), F.year("vote_date"))
+
+
+def monthly_increments(votes: DataFrame, batch_id: int, voters: str, *latest: str, years: str | None = None) -> DataFrame:
     """What the new ``votes`` of a micro-batch add to the totals of movies and months, a row per voter.
 
     ``voters`` is the folder where voters are kept.  Of the columns ``latest`` the greatest value is returned.
-    ``arrived`` is the micro-batch as it came, if ``votes`` must still be told from copies.
+    ``years`` are the ``named_periods`` of ``counted_year`` in the micro-batch.  If they are not given, ``votes`` is
+    worked out once more to find them.
     """
     counted = votes.filter(F.col("rating").isNotNull()).select("movie_id", month_start("vote_date").alias("month"), "user_id", "rating", *latest)
     sums = {"vote_count": F.count("rating"), "rating_sum": F.sum("rating").cast("long"), **{name: F.max(name) for name in latest}}
-    named = None if arrived is None else arrived.filter(F.col("rating").isNotNull()).withColumn("month", F.col("vote_date"))
-    summed = summed_voters(counted, ["movie_id", "month", "user_id"], sums, batch_id, voters, F.year("month"), named)
+    summed = summed_voters(counted, ["movie_id", "month", "user_id"], sums, batch_id, voters, F.year("month"), years)
     return summed.select("movie_id", "month", "vote_count", "rating_sum", F.col(FIRST).cast("long").alias("unique_voter_count"), *latest)
 
 
@@ -80,15 +85,15 @@ def monthly_updates(
 ) -> Callable[..., None]:
     """A function of ``(new votes, batch id)`` that brings totals and serving table up to date.
 
-    It also takes the micro-batch as it came, for new votes that are not worked out yet.
+    It also takes the years of the votes, if they are known (see ``monthly_increments``).
     """
     totals = RunningTotals(spark, f"{checkpoint}/totals", ["movie_id", "month"], TOTALS)
 
-    def apply(votes: DataFrame, batch_id: int, arrived: DataFrame | None = None) -> None:
+    def apply(votes: DataFrame, batch_id: int, years: str | None = None) -> None:
         source = (checkpoint, batch_id)
         if table.applied(source):
             return
-        sums = totals.add(monthly_increments(votes, batch_id, f"{checkpoint}/voters", arrived=arrived), source)
+        sums = totals.add(monthly_increments(votes, batch_id, f"{checkpoint}/voters", years=years), source)
         rows = shape_monthly(sums.join(catalogue().select("movie_id", "title"), "movie_id"), legacy_label)
         if not changelog:
             table.upsert(rows, source)
@@ -123,7 +128,8 @@ def start_monthly_serving(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.applied((checkpoint, batch_id)):
             return
-        update(new_messages(batch, batch_id, f"{checkpoint}/arrivals"), batch_id, batch)
+        days, years = named_periods(batch, arrival_day(), counted_year())
+        update(new_messages(batch, batch_id, f"{checkpoint}/arrivals", days=days), batch_id, years)
 
     return (
         votes.writeStream.outputMode("append")

@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.operators.monthly import shape_monthly
 from reelstats.operators.titles import titles_as_of
 from reelstats.sinks.serving import ServingTable
-from reelstats.streaming.arrivals import new_messages
+from reelstats.streaming.arrivals import named_periods, new_messages
 from reelstats.streaming.common import trigger_options
-from reelstats.streaming.monthly import TOTALS, monthly_increments
+from reelstats.streaming.monthly import TOTALS, counted_year, monthly_increments
 from reelstats.streaming.totals import RunningTotals
 
 TITLE = "title"
@@ -84,7 +84,8 @@ def start_title_refresh(events: DataFrame, table: ServingTable, checkpoint: str,
         # without the text columns, whose copies could only be told apart by sorting
         votes = batch.filter(F.col("kind") == VOTE).select("seq", "ingest_ts", "movie_id", "vote_date", "user_id", "rating")
         new = new_messages(votes, batch_id, f"{checkpoint}/arrivals")
-        sums = totals.add(monthly_increments(new, batch_id, f"{checkpoint}/voters", "ingest_ts", arrived=votes), source)
+        years, = named_periods(votes, counted_year())
+        sums = totals.add(monthly_increments(new, batch_id, f"{checkpoint}/voters", "ingest_ts", years=years), source)
         table.upsert(shape_monthly(titles_as_of(sums.withColumnRenamed("ingest_ts", "last_ts"), titles, "last_ts")), source)
 
     return (
